@@ -97,3 +97,47 @@ def month_index(ts) -> Column:
 def is_bad_status(c) -> Column:
     """True when the loan status is exactly one of the bad statuses."""
     return _col(c).isin(BAD_STATUSES)
+
+
+# --- the same rules as Spark SQL text -------------------------------------------
+# Jobs that check many columns at once compose one SQL statement from these,
+# so the whole plan is built and analysed in one call.
+
+def _lit(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def sql_month_year(c: str) -> str:
+    months = " ".join(f"WHEN '{m}' THEN {i + 1}" for i, m in enumerate(MONTHS))
+    return (f"CASE WHEN {c} RLIKE {_lit(MONTH_YEAR_PATTERN)} AND CAST(substring({c}, -4, 4) AS INT) >= 1 "
+            f"THEN make_timestamp_ntz(CAST(substring({c}, -4, 4) AS INT), "
+            f"CASE substring({c}, 1, 3) {months} END, 15, 0, 0, 0) END")
+
+
+def sql_term(c: str) -> str:
+    return (f"CASE WHEN {c} RLIKE {_lit(TERM_PATTERN)} "
+            f"THEN try_cast(regexp_extract({c}, {_lit(TERM_PATTERN)}, 1) AS INT) END")
+
+
+def sql_double(c: str) -> str:
+    return f"CASE WHEN trim({c}) RLIKE {_lit(DECIMAL_PATTERN)} THEN try_cast(trim({c}) AS DOUBLE) END"
+
+
+def sql_int(c: str, target: str = "INT") -> str:
+    return (f"CASE WHEN trim({c}) RLIKE {_lit(WHOLE_PATTERN)} "
+            f"THEN try_cast(try_cast(trim({c}) AS DECIMAL(38,18)) AS {target}) END")
+
+
+def sql_convert(c: str, type_name: str, column_name: str | None = None) -> str:
+    """SQL text converting raw text ``c`` (an expression) to a declared type."""
+    if column_name == "term":
+        return sql_term(c)
+    if type_name == "timestamp_ntz":
+        return sql_month_year(c)
+    if type_name == "double":
+        return sql_double(c)
+    if type_name == "int":
+        return sql_int(c)
+    if type_name == "bigint":
+        return sql_int(c, "BIGINT")
+    return c

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.functions import duck as D
-from loanlake.functions.parsing import convert, parse_month_year, parse_term, to_bigint, to_double
+from loanlake.functions.parsing import (
+    convert, parse_month_year, parse_term, sql_convert, sql_month_year, sql_term, to_double,
+)
 from loanlake.functions.text import normalize_title
-from loanlake.operators.reshape import all_not_null, any_not_null, stack_metrics, to_long
-from loanlake.session import new_run_dir
+from loanlake.operators.reshape import all_not_null, any_not_null, chunked_column_stats, to_long
+from loanlake.session import new_run_dir, sql_over
 from loanlake.sources import tables
 from loanlake.sources.files import replace_parquet
 
+# Columns per aggregation in the wide per-column checks.
+CHUNK = 16
 _BLANK = "(?U)^\\s*\\z"
 
 
@@ -56,15 +60,15 @@ FROM g GROUP BY column_name
 def check_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month-year column: missing, parsing and failing values, and the date range."""
     raw = tables.loan_extract(spark, data_dir)
-    aggs = []
-    for c in S.DATE_COLUMNS:
-        parsed = parse_month_year(c)
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__null_rows"),
-                 F.count_if(parsed.isNotNull()).alias(f"{c}__valid_rows"),
-                 F.count_if(F.col(c).isNotNull() & parsed.isNull()).alias(f"{c}__invalid_rows"),
-                 F.min(parsed).alias(f"{c}__min_date"), F.max(parsed).alias(f"{c}__max_date")]
-    return stack_metrics(raw.agg(*aggs), S.DATE_COLUMNS,
-                         ["null_rows", "valid_rows", "invalid_rows", "min_date", "max_date"])
+
+    def metrics(c):
+        parsed = sql_month_year(f"`{c}`")
+        return [f"count_if(`{c}` IS NULL)", f"count_if(({parsed}) IS NOT NULL)",
+                f"count_if(`{c}` IS NOT NULL AND ({parsed}) IS NULL)", f"min({parsed})", f"max({parsed})"]
+
+    text = _chunked_stats(S.DATE_COLUMNS, lambda c: [f"'{c}'"], metrics, ["a", "b", "c", "d", "e"], 6)
+    return sql_over(spark, text, raw=raw).toDF("column_name", "null_rows", "valid_rows", "invalid_rows",
+                                               "min_date", "max_date")
 
 
 CHECK_DATE_FORMATS_SQL = "\nUNION ALL\n".join(
@@ -89,28 +93,44 @@ def _table_condition(table: S.Table):
     return (F.col(table.flag) == "Y") if table.flag else F.lit(True)
 
 
+def _chunked_stats(items: list, name_exprs, metric_exprs, metrics: list[str], chunk: int) -> str:
+    """SQL text: per chunk of items one aggregation of a few columns, stacked to one row per item.
+
+    Narrow aggregations keep each generated method small enough for the JIT;
+    the chunks are independent scans that Spark runs concurrently, and every
+    aggregation still covers every row.
+    """
+    selects = []
+    for start in range(0, len(items), chunk):
+        part = items[start:start + chunk]
+        aggs = ", ".join(f"{expr} AS `m{i}_{j}`" for i, item in enumerate(part)
+                         for j, expr in enumerate(metric_exprs(item)))
+        rows = ", ".join(", ".join(name_exprs(item)) + ", " + ", ".join(f"`m{i}_{j}`" for j in range(len(metrics)))
+                         for i, item in enumerate(part))
+        selects.append(f"SELECT stack({len(part)}, {rows}) FROM (SELECT {aggs} FROM {{raw}})")
+    return "\nUNION ALL\n".join(selects)
+
+
 def check_column_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed column of the six loan tables: missing, failing and converted values.
 
-    One scan and one wide aggregation; rows of the flagged tables count only
-    where their flag is exactly ``Y``.
+    Rows of the flagged tables count only where their flag is exactly ``Y``.
     """
     raw = tables.loan_extract(spark, data_dir)
-    aggs, names = [], []
-    for table in S.LOAN_TABLES:
-        cond = _table_condition(table)
-        for c in table.value_columns:
-            name = f"{table.name}.{c.name}"
-            names.append(name)
-            src = F.col(f"`{c.raw_name}`")
-            typed = convert(src, c.type_name, c.name)
-            aggs += [F.count_if(cond & src.isNull()).alias(f"{name}__null_rows"),
-                     F.count_if(cond & src.isNotNull() & typed.isNull()).alias(f"{name}__failed_rows"),
-                     F.count_if(cond & typed.isNotNull()).alias(f"{name}__ok_rows")]
-    long = stack_metrics(raw.agg(*aggs), names, ["null_rows", "failed_rows", "ok_rows"], "qualified")
-    return long.select(F.split("qualified", "\\.").getItem(0).alias("table_name"),
-                       F.split("qualified", "\\.").getItem(1).alias("column_name"),
-                       "null_rows", "failed_rows", "ok_rows")
+    cells = [(t, c) for t in S.LOAN_TABLES for c in t.value_columns]
+
+    def metrics(cell):
+        table, c = cell
+        cond = f"`{table.flag}` = 'Y'" if table.flag else "true"
+        src = f"`{c.raw_name}`"
+        typed = sql_convert(src, c.type_name, c.name)
+        return [f"count_if({cond} AND {src} IS NULL)",
+                f"count_if({cond} AND {src} IS NOT NULL AND ({typed}) IS NULL)",
+                f"count_if({cond} AND ({typed}) IS NOT NULL)"]
+
+    text = _chunked_stats(cells, lambda cell: [f"'{cell[0].name}'", f"'{cell[1].name}'"], metrics,
+                          ["null_rows", "failed_rows", "ok_rows"], CHUNK)
+    return sql_over(spark, text, raw=raw).toDF("table_name", "column_name", "null_rows", "failed_rows", "ok_rows")
 
 
 def _check_column_group_sql() -> str:
@@ -195,19 +215,25 @@ def duplicate_raw_rows_sql(columns: list[str]) -> str:
 
 
 def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan ids carried by two or more different rows, with the columns that differ."""
+    """Loan ids carried by two or more different rows, with the columns that differ.
+
+    Distinct rows are counted once (one shuffle on the whole row); only the
+    rare ids with several versions are then unpivoted to find which columns
+    differ, so the wide comparison never runs over the whole extract.
+    """
     raw = tables.loan_extract(spark, data_dir)
     others = [c for c in raw.columns if c != "id"]
     versions = raw.where(F.col("id").isNotNull()).groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count()
-    aggs = [F.sum("count").alias("rows"), F.count("*").alias("versions")]
-    for c in others:
-        col = F.col(f"`{c}`")
-        aggs.append(((F.min(col) != F.max(col)) | ((F.count(col) > 0) & (F.count(col) < F.count("*"))))
-                    .alias(f"{c}__differs"))
-    per_id = versions.groupBy("id").agg(*aggs).where(F.col("versions") >= 2)
-    differing = F.array_sort(F.array_compact(F.array(*[
-        F.when(F.col(f"`{c}__differs`"), F.lit(c)) for c in others])))
-    return per_id.select("id", "rows", "versions", differing.alias("differing_columns"))
+    per_id = versions.groupBy("id").agg(F.sum("count").alias("rows"), F.count("*").alias("versions")) \
+        .where(F.col("versions") >= 2)
+    cells = to_long(versions.join(per_id.select("id"), "id", "left_semi"), others, keep=["id"])
+    differs = cells.groupBy("id", "column_name").agg(
+        ((F.min("value") != F.max("value"))
+         | ((F.count("value") > 0) & (F.count("value") < F.count("*")))).alias("differs")) \
+        .where("differs").groupBy("id").agg(F.array_sort(F.collect_list("column_name")).alias("differing_columns"))
+    return per_id.join(differs, "id", "left").select(
+        "id", "rows", "versions", F.coalesce("differing_columns", F.array().cast("array<string>"))
+        .alias("differing_columns"))
 
 
 # --- rule checks ----------------------------------------------------------------

@@ -75,3 +75,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under a data folder (``<dir>/<name>.parquet``)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def sql_over(spark: SparkSession, text: str, **frames):
+    """Run SQL ``text`` in which ``{name}`` stands for the DataFrame passed as ``name``.
+
+    Other braces in the text (such as regex repetition counts) are kept as written.
+    """
+    escaped = text.replace("{", "{{").replace("}", "}}")
+    for name in frames:
+        escaped = escaped.replace("{{" + name + "}}", "{" + name + "}")
+    return spark.sql(escaped, **frames)
