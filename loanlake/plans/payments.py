@@ -86,7 +86,8 @@ t AS (SELECT {D.bigint('id')} AS id, {D.date('as_of')} AS as_of_month,
         {', '.join(D.convert(c.name, c.type_name, c.name) + ' AS ' + c.name for c in S.PAYMENT.value_columns)},
         received_at, {D.double('total_pymnt')} AS _tp FROM typed),
 v AS (SELECT *, count(*) OVER (PARTITION BY id, as_of_month) AS versions,
-        row_number() OVER (PARTITION BY id, as_of_month ORDER BY received_at DESC, _tp DESC NULLS LAST) AS rn
+        row_number() OVER (PARTITION BY id, as_of_month ORDER BY received_at DESC, _tp DESC NULLS LAST,
+          {', '.join(c + ' DESC NULLS LAST' for c in PAYMENT_COLUMNS)}) AS rn
       FROM t WHERE as_of_month IS NOT NULL)"""
 
 PAYMENT_REPORTS_DEDUP_SQL = f"""
