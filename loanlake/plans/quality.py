@@ -17,7 +17,7 @@ from loanlake.functions.parsing import (
     convert, parse_month_year, parse_term, sql_convert, sql_month_year, sql_term, to_double,
 )
 from loanlake.functions.text import normalize_title
-from loanlake.operators.reshape import all_not_null, any_not_null, chunked_column_stats, to_long
+from loanlake.operators.reshape import all_not_null, any_not_null, chunked_stats_sql, to_long
 from loanlake.session import new_run_dir, sql_over
 from loanlake.sources import tables
 from loanlake.sources.files import replace_parquet
@@ -66,7 +66,7 @@ def check_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         return [f"count_if(`{c}` IS NULL)", f"count_if(({parsed}) IS NOT NULL)",
                 f"count_if(`{c}` IS NOT NULL AND ({parsed}) IS NULL)", f"min({parsed})", f"max({parsed})"]
 
-    text = _chunked_stats(S.DATE_COLUMNS, lambda c: [f"'{c}'"], metrics, ["a", "b", "c", "d", "e"], 6)
+    text = chunked_stats_sql(S.DATE_COLUMNS, lambda c: [f"'{c}'"], metrics, ["a", "b", "c", "d", "e"], 6)
     return sql_over(spark, text, raw=raw).toDF("column_name", "null_rows", "valid_rows", "invalid_rows",
                                                "min_date", "max_date")
 
@@ -93,24 +93,6 @@ def _table_condition(table: S.Table):
     return (F.col(table.flag) == "Y") if table.flag else F.lit(True)
 
 
-def _chunked_stats(items: list, name_exprs, metric_exprs, metrics: list[str], chunk: int) -> str:
-    """SQL text: per chunk of items one aggregation of a few columns, stacked to one row per item.
-
-    Narrow aggregations keep each generated method small enough for the JIT;
-    the chunks are independent scans that Spark runs concurrently, and every
-    aggregation still covers every row.
-    """
-    selects = []
-    for start in range(0, len(items), chunk):
-        part = items[start:start + chunk]
-        aggs = ", ".join(f"{expr} AS `m{i}_{j}`" for i, item in enumerate(part)
-                         for j, expr in enumerate(metric_exprs(item)))
-        rows = ", ".join(", ".join(name_exprs(item)) + ", " + ", ".join(f"`m{i}_{j}`" for j in range(len(metrics)))
-                         for i, item in enumerate(part))
-        selects.append(f"SELECT stack({len(part)}, {rows}) FROM (SELECT {aggs} FROM {{raw}})")
-    return "\nUNION ALL\n".join(selects)
-
-
 def check_column_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed column of the six loan tables: missing, failing and converted values.
 
@@ -128,7 +110,7 @@ def check_column_group(spark: SparkSession, data_dir: str) -> DataFrame:
                 f"count_if({cond} AND {src} IS NOT NULL AND ({typed}) IS NULL)",
                 f"count_if({cond} AND ({typed}) IS NOT NULL)"]
 
-    text = _chunked_stats(cells, lambda cell: [f"'{cell[0].name}'", f"'{cell[1].name}'"], metrics,
+    text = chunked_stats_sql(cells, lambda cell: [f"'{cell[0].name}'", f"'{cell[1].name}'"], metrics,
                           ["null_rows", "failed_rows", "ok_rows"], CHUNK)
     return sql_over(spark, text, raw=raw).toDF("table_name", "column_name", "null_rows", "failed_rows", "ok_rows")
 
