@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "loanlake.work.dir"
+WORK_DIR_CONF = "spark.loanlake.work.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "loanlake",
@@ -58,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for staged tables and job outputs.
 
-    ``loanlake.work.dir`` when set, otherwise a folder beside the checkpoints,
+    ``spark.loanlake.work.dir`` when set, otherwise a folder beside the checkpoints,
     so every executor sees the same files.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)

@@ -21,7 +21,7 @@ def data_root() -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", app_name="loanlake-tests", shuffle_partitions=8,
-                            extra={"loanlake.work.dir": f"{work}/work",
+                            extra={"spark.loanlake.work.dir": f"{work}/work",
                                    "spark.sql.warehouse.dir": f"{work}/warehouse"})
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{work}/checkpoints")
