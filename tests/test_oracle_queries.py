@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanlake.plans import payments, portfolio, quality
+from loanlake.plans import merges, payments, portfolio, quality
 from tests.conftest import assert_same_rows, duck_connection
 
 CASES = {
@@ -39,6 +39,7 @@ CASES = {
     "latest_payment_status": (payments.latest_payment_status, payments.LATEST_PAYMENT_STATUS_SQL),
     "late_payment_reports": (payments.late_payment_reports, payments.LATE_PAYMENT_REPORTS_SQL),
     "orphan_payment_reports": (payments.orphan_payment_reports, payments.ORPHAN_PAYMENT_REPORTS_SQL),
+    "payment_status_merge": (merges.payment_status_merge, merges.PAYMENT_STATUS_MERGE_SQL),
 }
 
 
