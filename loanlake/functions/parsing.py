@@ -61,10 +61,18 @@ def to_double(c) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+INT_MIN, INT_MAX = -2147483648, 2147483647
+
+
 def to_int(c) -> Column:
-    """A whole decimal numeral -> int (``3.0`` -> 3); ``3.5``, ``n/a`` or overflow -> NULL."""
+    """A whole decimal numeral -> int (``3.0`` -> 3); ``3.5``, ``n/a`` or overflow -> NULL.
+
+    The shape check guarantees a whole value, so the double is exact within
+    the int range and the range check catches overflow.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("decimal(38,18)").try_cast("int"))
+    d = t.try_cast("double")
+    return F.when(t.rlike(WHOLE_PATTERN) & (d >= INT_MIN) & (d <= INT_MAX), d.cast("int"))
 
 
 def to_bigint(c) -> Column:
@@ -124,6 +132,10 @@ def sql_double(c: str) -> str:
 
 
 def sql_int(c: str, target: str = "INT") -> str:
+    if target == "INT":
+        d = f"try_cast(trim({c}) AS DOUBLE)"
+        return (f"CASE WHEN trim({c}) RLIKE {_lit(WHOLE_PATTERN)} AND {d} >= {INT_MIN} AND {d} <= {INT_MAX} "
+                f"THEN CAST({d} AS INT) END")
     return (f"CASE WHEN trim({c}) RLIKE {_lit(WHOLE_PATTERN)} "
             f"THEN try_cast(try_cast(trim({c}) AS DECIMAL(38,18)) AS {target}) END")
 

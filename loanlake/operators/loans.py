@@ -27,6 +27,21 @@ def add_loan_keys(raw: DataFrame) -> DataFrame:
         .withColumn("borrower_id", F.col("loan_id"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits than cores.
+
+    Parsing 140 columns is CPU work; a large input already arrives in many
+    splits and is left as it is, while a few big files (one row group each)
+    would otherwise be parsed by a handful of tasks. Round-robin repartition is
+    made deterministic by Spark (rows are sorted before it), so a retried task
+    sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_value(column: S.Column) -> Column:
     """The typed expression for one target column, from its raw text column."""
     return convert(F.col(f"`{column.raw_name}`"), column.type_name, column.name).alias(column.name)

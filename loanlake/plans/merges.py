@@ -65,21 +65,23 @@ def _typed_payments() -> list:
 
 
 def extract_payment_rows(raw: DataFrame) -> DataFrame:
-    """Starting payment rows: per id the extract row with the highest total paid."""
+    """Starting payment rows: per id the extract row with the highest total paid.
+
+    Rows of one id with the same total paid are told apart by their typed
+    payment values, the greatest winning.
+    """
     order = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("as_of"),
                      F.lit(None).cast("timestamp").alias("received_at"), to_double("total_pymnt").alias("tp"),
-                     F.struct(*[F.col(f"`{c}`") for c in raw.columns]).alias("row"))
+                     F.struct(*_typed_payments()).alias("values"))
     return raw.where(F.col("id").isNotNull()).select(to_bigint("id").alias("loan_ref"), order.alias(ORDER_COLUMN),
                                                      *_typed_payments())
 
 
-def report_payment_rows(feed: DataFrame, raw_columns: list[str]) -> DataFrame:
+def report_payment_rows(feed: DataFrame) -> DataFrame:
     """Report rows to merge: latest month wins, then latest arrival, then highest total paid."""
     as_of = parse_month_year("as_of")
-    row = F.struct(*[F.col(f"`{c}`") if c in feed.columns else F.lit(None).cast("string").alias(c)
-                     for c in raw_columns])
     order = F.struct(F.lit(1).alias("src"), as_of.alias("as_of"), F.col("received_at").alias("received_at"),
-                     to_double("total_pymnt").alias("tp"), row.alias("row"))
+                     to_double("total_pymnt").alias("tp"), F.struct(*_typed_payments()).alias("values"))
     return feed.where(as_of.isNotNull()).select(to_bigint("id").alias("loan_ref"), order.alias(ORDER_COLUMN),
                                                 *_typed_payments())
 
@@ -92,7 +94,7 @@ def payment_status_merge(spark: SparkSession, data_dir: str, table_path: str | N
     feed = tables.payment_updates(spark, data_dir)
     snapshot = merge_snapshot(extract_payment_rows(raw), path, ["loan_ref"])
     for _ in range(repeats):
-        snapshot = merge_snapshot(report_payment_rows(feed, raw.columns), path, ["loan_ref"])
+        snapshot = merge_snapshot(report_payment_rows(feed), path, ["loan_ref"])
     return snapshot.select("loan_ref", *PAYMENT_COLUMNS)
 
 
@@ -109,6 +111,7 @@ f AS (
   FROM payment_updates WHERE {D.date('as_of')} IS NOT NULL),
 u AS (SELECT * FROM e UNION ALL SELECT * FROM f),
 r AS (SELECT *, row_number() OVER (PARTITION BY loan_ref ORDER BY src DESC, as_of DESC NULLS LAST,
-        received_at DESC NULLS LAST, tp DESC NULLS LAST) AS rn FROM u)
+        received_at DESC NULLS LAST, tp DESC NULLS LAST, {', '.join(c + ' DESC NULLS LAST' for c in PAYMENT_COLUMNS)}) AS rn
+      FROM u)
 SELECT loan_ref, {', '.join(PAYMENT_COLUMNS)} FROM r WHERE rn = 1
 """

@@ -105,14 +105,16 @@ SELECT id, as_of_month, {', '.join(PAYMENT_COLUMNS)}, received_at FROM k WHERE r
 # --- status history ------------------------------------------------------------
 
 def extract_reports(extract: DataFrame, extract_month: str = EXTRACT_MONTH) -> DataFrame:
-    """One row per non-NULL extract id (the row with the highest total paid), as that month's report."""
+    """One row per non-NULL extract id (the row with the highest total paid), as that month's report.
+
+    Rows of one id with the same total paid are told apart by the values
+    kept (status, issue month, grade), the greatest winning.
+    """
     keyed = extract.where(F.col("id").isNotNull()).select(
-        to_bigint("id").alias("id"), to_double("total_pymnt").alias("_tp"),
-        F.struct(*[F.col(f"`{c}`") for c in extract.columns]).alias("_row"))
-    best = keyed.groupBy("id").agg(F.max(F.struct("_tp", "_row")).alias("w"))
-    return best.select("id", F.col("w._row.loan_status").alias("loan_status"),
-                       F.col("w._row.issue_d").alias("issue_d"), F.col("w._row.grade").alias("grade"),
-                       parse_month_year(F.lit(extract_month)).alias("as_of_month"))
+        to_bigint("id").alias("id"), to_double("total_pymnt").alias("_tp"), "loan_status", "issue_d", "grade")
+    best = keyed.groupBy("id").agg(_winner(["_tp"], ["loan_status", "issue_d", "grade"]))
+    return best.select("id", F.col("w.loan_status").alias("loan_status"), F.col("w.issue_d").alias("issue_d"),
+                       F.col("w.grade").alias("grade"), parse_month_year(F.lit(extract_month)).alias("as_of_month"))
 
 
 def status_reports(extract: DataFrame, feed: DataFrame, extract_month: str = EXTRACT_MONTH) -> DataFrame:

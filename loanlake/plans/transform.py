@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.operators import demographics as demo
-from loanlake.operators.loans import add_loan_keys, prepare_extract, table_from_prepared
+from loanlake.operators.loans import add_loan_keys, prepare_extract, spread, table_from_prepared
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
 from loanlake.sources.csv import write_csv_single
@@ -26,7 +26,7 @@ PREPARED = "_staging/prepared"
 
 def stage_prepared(raw: DataFrame, root: str) -> DataFrame:
     """Key the raw rows once, parse and type them, and stage them under ``root``."""
-    return stage(prepare_extract(add_loan_keys(raw)), f"{root}/{PREPARED}")
+    return stage(prepare_extract(spread(add_loan_keys(raw))), f"{root}/{PREPARED}")
 
 
 def prepared_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

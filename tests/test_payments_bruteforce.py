@@ -33,7 +33,7 @@ def reports(odd_dir):
         if r["id"] is not None:
             by_id[int(r["id"])].append(r)
     extract_rows = {i: _best(rows, lambda r: (_order(number(r["total_pymnt"])), tuple(
-        (v is not None, v or "") for v in r.values()))) for i, rows in by_id.items()}
+        (r[c] is not None, r[c] or "") for c in ("loan_status", "issue_d", "grade")))) for i, rows in by_id.items()}
     out = {(i, EXTRACT_MONTH): r["loan_status"] for i, r in extract_rows.items()}
     grouped = defaultdict(list)
     for r in feed.to_dict("records"):
