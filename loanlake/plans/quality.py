@@ -17,6 +17,7 @@ from loanlake.functions.parsing import (
     convert, parse_month_year, parse_term, sql_convert, sql_month_year, sql_term, to_double,
 )
 from loanlake.functions.text import normalize_title
+from loanlake.operators.loans import spread
 from loanlake.operators.reshape import all_not_null, any_not_null, chunked_stats_sql, to_long
 from loanlake.session import new_run_dir, sql_over
 from loanlake.sources import tables
@@ -98,7 +99,7 @@ def check_column_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows of the flagged tables count only where their flag is exactly ``Y``.
     """
-    raw = tables.loan_extract(spark, data_dir)
+    raw = spread(tables.loan_extract(spark, data_dir))
     cells = [(t, c) for t in S.LOAN_TABLES for c in t.value_columns]
 
     def metrics(cell):
@@ -167,12 +168,25 @@ CHECK_SPARSE_GROUPS_SQL = _sparse_sql()
 # --- profiles and duplicates --------------------------------------------------
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank and distinct counts and text lengths for every raw column."""
-    raw = tables.loan_extract(spark, data_dir)
-    values = to_long(raw, raw.columns).groupBy("column_name", "value").count()
+    """Missing, blank and distinct counts and text lengths for every raw column.
+
+    Each chunk of columns is unpivoted and counted per (column, value) with
+    partial aggregation; the per-column figures come from those counts, so
+    exact distinct counts never hold a column's values in one place.
+    """
+    raw = spread(tables.loan_extract(spark, data_dir))
+    names = raw.columns
+    selects = []
+    for start in range(0, len(names), CHUNK):
+        part = names[start:start + CHUNK]
+        stack = ", ".join(f"'{c}', `{c}`" for c in part)
+        selects.append(f"SELECT column_name, value, count(*) AS n FROM "
+                       f"(SELECT stack({len(part)}, {stack}) AS (column_name, value) FROM {{raw}}) "
+                       f"GROUP BY column_name, value")
+    values = sql_over(spark, "\nUNION ALL\n".join(selects), raw=raw)
     return values.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).cast("bigint").alias("null_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").rlike(_BLANK), F.col("count"))), F.lit(0)).cast("bigint")
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").rlike(_BLANK), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("blank_rows"),
         F.count("value").alias("distinct_values"),
         F.min(F.length("value")).alias("min_length"),
@@ -182,7 +196,7 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that occur more than once, identical in every column."""
-    raw = tables.loan_extract(spark, data_dir)
+    raw = spread(tables.loan_extract(spark, data_dir))
     return raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count().where(F.col("count") > 1) \
         .select("id", "issue_d", "loan_amnt", "total_pymnt", F.col("count").alias("copies"))
 
@@ -203,7 +217,7 @@ def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     rare ids with several versions are then unpivoted to find which columns
     differ, so the wide comparison never runs over the whole extract.
     """
-    raw = tables.loan_extract(spark, data_dir)
+    raw = spread(tables.loan_extract(spark, data_dir))
     others = [c for c in raw.columns if c != "id"]
     versions = raw.where(F.col("id").isNotNull()).groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count()
     per_id = versions.groupBy("id").agg(F.sum("count").alias("rows"), F.count("*").alias("versions")) \
@@ -230,50 +244,65 @@ def _numeric_columns() -> list[S.Column]:
     return out
 
 
-def quarantine_reasons(raw: DataFrame) -> DataFrame:
-    """Add ``reasons``: every basic rule the raw row breaks (empty when the row is good)."""
+def reasons_sql() -> str:
+    """SQL text: the comma-separated rules a raw row breaks (empty text when the row is good).
+
+    ``concat_ws`` skips the rules that hold; unlike an array filter it stays
+    inside generated code, which matters with a hundred conversions per row.
+    """
     numeric = _numeric_columns()
-    bad_number = F.lit(False)
-    for c in numeric:
-        src = F.col(f"`{c.raw_name}`")
-        bad_number = bad_number | (src.isNotNull() & convert(src, c.type_name, c.name).isNull())
-    bad_date = F.lit(False)
-    for c in S.DATE_COLUMNS:
-        if c != "issue_d":
-            bad_date = bad_date | (F.col(c).isNotNull() & parse_month_year(c).isNull())
-    reasons = F.array_compact(F.array(
-        F.when(F.col("id").isNull(), F.lit("null_id")),
-        F.when(parse_month_year("issue_d").isNull(), F.lit("bad_issue_d")),
-        F.when(parse_term("term").isNull(), F.lit("bad_term")),
-        F.when(bad_number, F.lit("bad_number")),
-        F.when(bad_date, F.lit("bad_date")),
-    ))
-    return raw.withColumn("reasons", reasons)
+    bad_number = " OR ".join(f"(`{c.raw_name}` IS NOT NULL AND ({sql_convert(f'`{c.raw_name}`', c.type_name, c.name)}) IS NULL)"
+                             for c in numeric)
+    bad_date = " OR ".join(f"(`{c}` IS NOT NULL AND ({sql_month_year(f'`{c}`')}) IS NULL)"
+                           for c in S.DATE_COLUMNS if c != "issue_d")
+    return ("concat_ws(',', "
+            "CASE WHEN id IS NULL THEN 'null_id' END, "
+            f"CASE WHEN ({sql_month_year('issue_d')}) IS NULL THEN 'bad_issue_d' END, "
+            f"CASE WHEN ({sql_term('term')}) IS NULL THEN 'bad_term' END, "
+            f"CASE WHEN {bad_number} THEN 'bad_number' END, "
+            f"CASE WHEN {bad_date} THEN 'bad_date' END)")
+
+
+def quarantine_reasons(raw: DataFrame) -> DataFrame:
+    """Add ``reasons``: the comma-separated rules the raw row breaks (empty text when good)."""
+    return raw.withColumn("reasons", F.expr(reasons_sql()))
+
+
+def _bad_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reasons") != "").select(
+        "id", F.explode(F.split("reasons", ",")).alias("reason"), F.col("issue_d").alias("raw_issue_d"),
+        F.col("term").alias("raw_term"))
 
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(bad rows, one per reason; good rows) of the raw extract."""
+    """(bad rows, one per reason; good rows) of the raw extract, as lazy plans."""
     checked = quarantine_reasons(raw)
-    bad = checked.where(F.size("reasons") > 0).select(
-        "id", F.explode("reasons").alias("reason"), F.col("issue_d").alias("raw_issue_d"),
-        F.col("term").alias("raw_term"))
-    good = checked.where(F.size("reasons") == 0).drop("reasons")
-    return bad, good
+    return _bad_rows(checked), checked.where(F.col("reasons") == "").drop("reasons")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Set aside rows that break basic rules, with every reason, before the split.
 
-    Bad rows go to ``<root>/quarantine``, good rows to ``<root>/accepted``;
-    the quarantine table is returned.
+    One pass checks every row and writes it under ``<root>/checked``,
+    partitioned by ``quarantined``; good rows are then the ``false`` partition
+    (read with partition pruning, ready for the split) and the quarantine
+    table ``<root>/quarantine`` lists each bad row once per reason.
     """
     root = output_root or new_run_dir(spark, "quarantine")
-    bad, good = split_quarantine(tables.loan_extract(spark, data_dir))
-    replace_parquet(bad, f"{root}/quarantine")
-    replace_parquet(good, f"{root}/accepted")
+    checked = quarantine_reasons(spread(tables.loan_extract(spark, data_dir))) \
+        .withColumn("quarantined", F.col("reasons") != "")
+    replace_parquet(checked, f"{root}/checked", partition_by=["quarantined"])
+    stored = spark.read.parquet(f"{root}/checked")
+    replace_parquet(_bad_rows(stored.where(F.col("quarantined").cast("boolean"))), f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def accepted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that passed every rule, from a quarantine run under ``root``."""
+    return spark.read.parquet(f"{root}/checked").where(~F.col("quarantined").cast("boolean")) \
+        .drop("reasons", "quarantined")
+
+
 def installment_consistency(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Loans whose installment differs from the level payment of their amount, rate and term."""
     raw = tables.loan_extract(spark, data_dir)
