@@ -17,6 +17,7 @@ from loanlake.functions import duck as D
 from loanlake.functions.parsing import is_bad_status, month_index, parse_month_year, parse_term, to_double, to_int
 from loanlake.functions.text import normalize_title
 from loanlake.operators import demographics as demo
+from loanlake.operators.reshape import top_k_per_group
 from loanlake.sources import tables
 
 
@@ -121,9 +122,11 @@ def top_emp_titles_per_state(spark: SparkSession, data_dir: str, k: int = 5) ->
     counts = raw.select("addr_state", normalize_title("emp_title").alias("title_norm")) \
         .where(F.col("addr_state").isNotNull() & F.col("title_norm").isNotNull()) \
         .groupBy("addr_state", "title_norm").agg(F.count("*").alias("loans"))
-    w = Window.partitionBy("addr_state").orderBy(F.col("loans").desc(), F.col("title_norm").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("addr_state", F.col("rank").cast("int").alias("rank"), "title_norm", "loans")
+    # A hot state can hold millions of distinct titles: rank within salted
+    # sub-groups first, so no task ranks a whole state's titles.
+    top = top_k_per_group(counts, ["addr_state"], [F.col("loans").desc(), F.col("title_norm").asc()], k,
+                          salt_of=["title_norm"])
+    return top.select("addr_state", F.col("rank").cast("int").alias("rank"), "title_norm", "loans")
 
 
 def _exact_percentiles(values: DataFrame, keys: list[str], probs: list[str]) -> DataFrame:
