@@ -90,8 +90,9 @@ def normalize_loans_rerun(spark: SparkSession, data_dir: str, output_root: str |
     """Run the split, stop it part-way, then run it again to completion.
 
     The first attempt is cut short after ``stop_after`` tables (as a lost job
-    would be). Because every table is swapped in only after its write has
-    committed, the rerun leaves exactly one full copy of each table.
+    would be). Each table is written in overwrite mode and its files become
+    visible only when its write job commits, so the rerun replaces whatever
+    the stopped run left and ends with exactly one full copy of each table.
     """
     root = output_root or new_run_dir(spark, "normalize_rerun")
     raw = tables.loan_extract(spark, data_dir)
@@ -119,7 +120,8 @@ def race_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_state_csv(states: DataFrame, path: str, with_index: bool = False) -> str:
     """Write the state table as one CSV file with a header, sorted by state code and name.
 
-    The state table has one row per state, so one task writes it.
+    ``path`` becomes a folder holding the one part file. The state table has
+    one row per state, so one task writes it.
     """
     ordered = states.orderBy("state_code", "state_name")
     if with_index:

@@ -1,9 +1,10 @@
-"""Parquet sinks with whole-folder replacement and versioned snapshots.
+"""Parquet sinks and small file-system queries.
 
-A plain overwrite first deletes the old folder and then writes task by task,
-so a stop mid-write can leave a partial table behind. ``replace_parquet``
-writes into a hidden incoming folder and swaps it in only after the write
-job has committed, so readers see the old table or the new one in full.
+Tables are replaced with Spark's overwrite mode: the write job's tasks put
+their files in a hidden temporary folder and the job commit moves them into
+place, so a stopped write never leaves half-written files among the visible
+ones, and running the job again replaces whatever an earlier or stopped run
+left. The library never deletes paths itself.
 """
 
 from __future__ import annotations
@@ -36,26 +37,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the Parquet folder ``path``, replacing earlier content as a whole.
-
-    The rows go to ``<parent>/_incoming/<name>`` first (overwritten if a stopped
-    run left it there); once that write has committed, the old folder is
-    removed and the new one moved into place with one rename.
-    """
-    spark = df.sparkSession
-    path = path.rstrip("/")
-    parent, name = path.rsplit("/", 1)
-    incoming = f"{parent}/_incoming/{name}"
+    """Write ``df`` as the Parquet folder ``path``, replacing earlier content as a whole."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(incoming)
-    fs, target = _fs(spark, path)
-    _, source = _fs(spark, incoming)
-    if fs.exists(target):
-        fs.delete(target, True)
-    if not fs.rename(source, target):
-        raise RuntimeError(f"could not move {incoming} to {path}")
+    writer.parquet(path.rstrip("/"))
     return path
 
 

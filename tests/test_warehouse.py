@@ -61,7 +61,10 @@ def test_state_csv_round_trip_with_index_and_quotes(spark, sf_dir, work_dir):
     transform.export_state_csv(odd, path, with_index=True)
     back = transform.read_state_csv(spark, path)
     assert back.exceptAll(odd).count() == 0 and odd.exceptAll(back).count() == 0
-    lines = open(path.replace("file:", "")).read().splitlines()
+    import glob
+    parts = glob.glob(path.replace("file:", "") + "/part-*.csv")
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()
     assert lines[0].split(",")[0] == "row_index" and lines[1].startswith("0,")
     keys = [(r["state_code"], r["state_name"]) for r in back.collect()]
     assert keys == sorted(keys)
