@@ -105,3 +105,56 @@ def race_shares(states: DataFrame) -> DataFrame:
     return long.select(
         "state_code", "state_name", "race", F.col("population").cast("bigint").alias("population"),
         F.when(F.col("pop_total") != 0, F.col("population") / F.col("pop_total")).alias("share"))
+
+
+# --- the same roll-ups as DuckDB SQL over ``city_demo`` (reference queries) ------
+
+def _race_avgs(prefix: str = "") -> str:
+    return ", ".join(f"avg(CASE WHEN {prefix}race = '{label}' THEN {prefix}\"count\" END) AS {col}"
+                     for label, col in RACE_COLUMNS)
+
+
+STATE_DEMOGRAPHICS_CTE = f"""
+r AS (SELECT fields.* FROM city_demo WHERE fields.state_code IS NOT NULL AND fields.state IS NOT NULL),
+c AS (SELECT DISTINCT state_code, state AS state_name, city, median_age, average_household_size AS avg_house_size,
+             male_population AS pop_male, female_population AS pop_female, number_of_veterans AS no_vetagans,
+             foreign_born FROM r),
+cp AS (SELECT state_code, state_name, avg(median_age) AS median_age, avg(avg_house_size) AS avg_house_size,
+              CAST(coalesce(sum(pop_male), 0) AS BIGINT) AS pop_male, CAST(coalesce(sum(pop_female), 0) AS BIGINT) AS pop_female,
+              CAST(coalesce(sum(no_vetagans), 0) AS BIGINT) AS no_vetagans,
+              CAST(coalesce(sum(foreign_born), 0) AS BIGINT) AS foreign_born FROM c GROUP BY ALL),
+cells AS (SELECT state_code, state AS state_name, city, {_race_avgs()} FROM r WHERE race IS NOT NULL GROUP BY ALL),
+rp AS (SELECT state_code, state_name,
+              {', '.join(f'CAST(round(coalesce(sum({col}), 0)) AS BIGINT) AS {col}' for _, col in RACE_COLUMNS)}
+       FROM cells GROUP BY ALL),
+sd AS (SELECT cp.state_code, cp.state_name, median_age, avg_house_size,
+              {' + '.join(f'coalesce(rp.{col}, 0)' for _, col in RACE_COLUMNS)} AS pop_total,
+              foreign_born, no_vetagans, pop_male, pop_female,
+              {', '.join(f'coalesce(rp.{col}, 0) AS {col}' for _, col in RACE_COLUMNS)}
+       FROM cp LEFT JOIN rp ON cp.state_code = rp.state_code AND cp.state_name = rp.state_name)"""
+
+STATE_DEMOGRAPHICS_SQL = f"WITH {STATE_DEMOGRAPHICS_CTE}\nSELECT * FROM sd"
+
+STATE_DEMOGRAPHICS_LITERAL_SQL = f"""
+WITH f AS (SELECT fields.* FROM city_demo),
+cells AS (SELECT city, {_race_avgs()} FROM f
+          WHERE city IS NOT NULL AND race IS NOT NULL AND "count" IS NOT NULL GROUP BY city),
+cr AS (SELECT DISTINCT city, state, state_code, median_age, male_population, female_population, "count",
+              number_of_veterans, foreign_born, average_household_size FROM f),
+j AS (SELECT cr.*, {', '.join(f'cells.{col}' for _, col in RACE_COLUMNS)} FROM cr LEFT JOIN cells ON cr.city = cells.city
+      WHERE state_code IS NOT NULL AND state IS NOT NULL)
+SELECT state_code, state AS state_name, avg(median_age) AS median_age, avg(average_household_size) AS avg_house_size,
+       CAST(coalesce(sum("count"), 0) AS BIGINT) AS pop_total, CAST(coalesce(sum(foreign_born), 0) AS BIGINT) AS foreign_born,
+       CAST(coalesce(sum(number_of_veterans), 0) AS BIGINT) AS no_vetagans,
+       CAST(coalesce(sum(male_population), 0) AS BIGINT) AS pop_male,
+       CAST(coalesce(sum(female_population), 0) AS BIGINT) AS pop_female,
+       {', '.join(f'CAST(coalesce(sum({col}), 0) AS DOUBLE) AS {col}' for _, col in RACE_COLUMNS)}
+FROM j GROUP BY state_code, state
+"""
+
+RACE_SHARE_BY_STATE_SQL = f"""
+WITH {STATE_DEMOGRAPHICS_CTE}
+{' UNION ALL '.join(f"SELECT state_code, state_name, '{label}' AS race, {col} AS population, "
+                    f"CASE WHEN pop_total <> 0 THEN {col} / pop_total END AS share FROM sd"
+                    for label, col in RACE_COLUMNS)}
+"""

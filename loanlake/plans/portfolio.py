@@ -375,3 +375,25 @@ a AS (SELECT term, sub_grade, count(*) AS loans, avg(rate) AS avg_rate, min(rate
       FROM t WHERE sub_grade IS NOT NULL AND term IS NOT NULL AND rate IS NOT NULL GROUP BY ALL)
 SELECT *, CAST(dense_rank() OVER (PARTITION BY term ORDER BY avg_rate) AS INT) AS rate_rank FROM a
 """
+
+
+_STATE_LOANS_CTE = f"""
+sl AS (SELECT addr_state AS state_code, count(*) AS loans,
+              count(*) FILTER (WHERE loan_status IN {D.BAD}) / count(*) AS bad_rate,
+              sum({D.double('funded_amnt')}) AS funded, sum({D.double('out_prncp')}) AS outstanding
+       FROM loan_extract WHERE addr_state IS NOT NULL GROUP BY 1)"""
+
+STATE_BAD_RATE_VS_DEMOGRAPHICS_SQL = f"""
+WITH {demo.STATE_DEMOGRAPHICS_CTE}, {_STATE_LOANS_CTE}
+SELECT sl.state_code, sd.state_name, sl.loans, sl.bad_rate, sd.median_age, sd.avg_house_size,
+       CASE WHEN sd.pop_total <> 0 THEN sd.foreign_born / sd.pop_total END AS foreign_share
+FROM sl JOIN sd ON sl.state_code = sd.state_code
+"""
+
+PORTFOLIO_BY_STATE_SQL = f"""
+WITH {demo.STATE_DEMOGRAPHICS_CTE}, {_STATE_LOANS_CTE},
+p AS (SELECT state_code, CAST(sum(pop_total) AS BIGINT) AS pop_total FROM sd GROUP BY 1)
+SELECT sl.state_code, sl.loans, sl.funded, sl.outstanding, p.pop_total,
+       CASE WHEN p.pop_total <> 0 THEN sl.loans * 100000 / p.pop_total END AS loans_per_100k
+FROM sl LEFT JOIN p ON sl.state_code = p.state_code
+"""

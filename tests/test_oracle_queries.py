@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from loanlake.plans import merges, payments, portfolio, quality
+from loanlake.operators import demographics as demo
+from loanlake.plans import merges, payments, portfolio, quality, transform
 from tests.conftest import assert_same_rows, duck_connection
 
 CASES = {
@@ -40,6 +41,12 @@ CASES = {
     "late_payment_reports": (payments.late_payment_reports, payments.LATE_PAYMENT_REPORTS_SQL),
     "orphan_payment_reports": (payments.orphan_payment_reports, payments.ORPHAN_PAYMENT_REPORTS_SQL),
     "payment_status_merge": (merges.payment_status_merge, merges.PAYMENT_STATUS_MERGE_SQL),
+    "state_demographics": (transform.state_demographics, demo.STATE_DEMOGRAPHICS_SQL),
+    "state_demographics_literal": (transform.state_demographics_literal, demo.STATE_DEMOGRAPHICS_LITERAL_SQL),
+    "race_share_by_state": (transform.race_share_by_state, demo.RACE_SHARE_BY_STATE_SQL),
+    "state_bad_rate_vs_demographics": (portfolio.state_bad_rate_vs_demographics,
+                                       portfolio.STATE_BAD_RATE_VS_DEMOGRAPHICS_SQL),
+    "portfolio_by_state": (portfolio.portfolio_by_state, portfolio.PORTFOLIO_BY_STATE_SQL),
 }
 
 
