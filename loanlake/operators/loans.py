@@ -15,16 +15,29 @@ from loanlake import schema as S
 from loanlake.functions.parsing import convert
 
 
-def add_loan_keys(raw: DataFrame) -> DataFrame:
+def add_loan_keys(raw: DataFrame, key_column: str | None = None) -> DataFrame:
     """Add ``loan_id`` and ``borrower_id`` (equal, 64-bit, unique per row).
 
-    ``monotonically_increasing_id`` puts the partition number in the upper 31
-    bits, so values exceed 32 bits beyond the first partition. It is computed
-    per task without a shuffle or a single-partition window. Stage the result
-    (see :func:`loanlake.sources.files.stage`) before reading it twice.
+    Without ``key_column``, ``monotonically_increasing_id`` puts the partition
+    number in the upper 31 bits, so values exceed 32 bits beyond the first
+    partition; it is computed per task without a shuffle or a single-partition
+    window. Stage the result (see :func:`loanlake.sources.files.stage`) before
+    reading it twice. With ``key_column`` (a caller's unique key, needed when
+    batches are appended over time) the key is that column as a bigint, the
+    same on every run.
     """
-    return raw.withColumn("loan_id", F.monotonically_increasing_id()) \
-        .withColumn("borrower_id", F.col("loan_id"))
+    key = F.col(key_column).cast("bigint") if key_column else F.monotonically_increasing_id()
+    return raw.withColumn("loan_id", key).withColumn("borrower_id", F.col("loan_id"))
+
+
+def select_column_group(raw: DataFrame, group: str) -> DataFrame:
+    """The raw columns of one named group (``loan``, ``payment``, ...), in registry order."""
+    return raw.select(*[F.col(f"`{c}`") for c in S.COLUMN_GROUPS[group]])
+
+
+def prepare_loans(raw: DataFrame, key_column: str | None = None) -> DataFrame:
+    """Keys, then every target column parsed and typed: the rows all six tables come from."""
+    return prepare_extract(add_loan_keys(raw, key_column))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -118,3 +118,11 @@ def test_partitioned_write(spark, odd_dir, work_dir):
     from loanlake.functions.parsing import parse_month_year
     nulls = raw.where(parse_month_year("issue_d").isNull()).count()
     assert [r["loans"] for r in out if r["issue_year"] is None] == ([nulls] if nulls else [])
+
+
+def test_caller_key_column_and_groups(spark, odd_dir):
+    from loanlake.operators.loans import prepare_loans, select_column_group
+    raw = tables.loan_extract(spark, odd_dir).where(F.col("id").isNotNull())
+    prepared = prepare_loans(raw, key_column="id")
+    assert prepared.where(F.col("loan_id") != F.col("id").cast("bigint")).count() == 0
+    assert select_column_group(raw, "payment").columns == S.COLUMN_GROUPS["payment"]
