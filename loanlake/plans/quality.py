@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loanlake import schema as S
 from loanlake.functions import duck as D
 from loanlake.functions.parsing import (
-    convert, parse_month_year, parse_term, sql_convert, sql_month_year, sql_term, to_double,
+    parse_month_year, parse_term, sql_convert, sql_month_year, sql_term, to_double,
 )
 from loanlake.functions.text import normalize_title
 from loanlake.operators.loans import spread
@@ -201,13 +201,9 @@ def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("id", "issue_d", "loan_amnt", "total_pymnt", F.col("count").alias("copies"))
 
 
-def _all_columns_sql(spark_free_columns: list[str]) -> str:
-    return ", ".join(D.q(c) for c in spark_free_columns)
-
-
-def duplicate_raw_rows_sql(columns: list[str]) -> str:
-    return (f"SELECT id, issue_d, loan_amnt, total_pymnt, count(*) AS copies FROM loan_extract "
-            f"GROUP BY {_all_columns_sql(columns)} HAVING count(*) > 1")
+DUPLICATE_RAW_ROWS_SQL = (
+    "SELECT id, issue_d, loan_amnt, total_pymnt, count(*) AS copies FROM loan_extract GROUP BY "
+    + ", ".join(D.q(c) for group in S.COLUMN_GROUPS.values() for c in group) + " HAVING count(*) > 1")
 
 
 def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from loanlake.functions.parsing import parse_month_year, to_bigint, to_double
 from loanlake.operators.upsert import ORDER_COLUMN, current_rows, merge_snapshot
-from loanlake.plans.payments import PAYMENT_COLUMNS, _typed_payment_columns, due_instant, late_reports
+from loanlake.plans.payments import PAYMENT_COLUMNS, _typed_payment_columns, late_reports
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("as_of", T.StringType())]
@@ -143,7 +143,3 @@ def stream_arrival_windows(spark: SparkSession, source: str, work: str, lateness
     _run(writer)
     return spark.read.schema("window_start timestamp, window_end timestamp, reports bigint") \
         .parquet(f"{work}/arrival_windows")
-
-
-__all__ = ["read_feed_stream", "stream_status_counts", "stream_latest_status", "stream_latest_status_restart",
-           "stream_late_report_alerts", "stream_arrival_windows", "due_instant"]

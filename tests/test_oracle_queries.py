@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck_connection
 
 CASES = {
     "check_keys": (quality.check_keys, quality.CHECK_KEYS_SQL),
+    "duplicate_raw_rows": (quality.duplicate_raw_rows, quality.DUPLICATE_RAW_ROWS_SQL),
     "check_date_formats": (quality.check_date_formats, quality.CHECK_DATE_FORMATS_SQL),
     "check_term_values": (quality.check_term_values, quality.CHECK_TERM_VALUES_SQL),
     "check_column_group": (quality.check_column_group, quality.CHECK_COLUMN_GROUP_SQL),
