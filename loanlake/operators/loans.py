@@ -49,10 +49,12 @@ def spread(df: DataFrame) -> DataFrame:
     made deterministic by Spark (rows are sorted before it), so a retried task
     sees the same rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input layout
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def typed_value(column: S.Column) -> Column:
