@@ -5,9 +5,11 @@ The feed lands as Parquet files in a folder; each job reads it with
 and writes results so that a restart resumes where it stopped without
 counting or emitting anything twice:
 
-* keyed results (report counts, latest status, alerts) are merged batch by
-  batch into versioned keyed snapshots: the merge keeps a maximum per key, so
-  replaying a batch after a failure changes nothing;
+* report counts per month and status keep each (loan, month)'s winning
+  report in the checkpointed state store and write only count changes;
+* keyed tables (latest status, alerts) are merged batch by batch into
+  versioned keyed snapshots: the merge keeps a maximum per key, so replaying
+  a batch after a failure changes nothing;
 * windowed arrival counts use an event-time watermark and the exactly-once
   Parquet file sink, so reports arriving too far behind are dropped.
 """
@@ -46,16 +48,6 @@ def _run(writer):
     return query
 
 
-def report_rows(batch: DataFrame) -> DataFrame:
-    """Feed rows keyed by (id, month), ordered by arrival then total paid (exact repeats collapse)."""
-    as_of = parse_month_year("as_of")
-    order = F.struct(F.col("received_at").alias("received_at"), to_double("total_pymnt").alias("tp"),
-                     F.struct(*_typed_payment_columns()).alias("values"))
-    return batch.where(as_of.isNotNull()).select(
-        to_bigint("id").alias("id"), as_of.alias("as_of_month"), order.alias(ORDER_COLUMN),
-        *_typed_payment_columns(), "received_at")
-
-
 def latest_rows(batch: DataFrame) -> DataFrame:
     """Feed rows keyed by id, ordered by month, then arrival, then total paid."""
     as_of = parse_month_year("as_of")
@@ -81,21 +73,74 @@ def merge_stream(spark: SparkSession, source: str, table_path: str, checkpoint:
     return _run(writer)
 
 
-def status_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Reports per (month, status) from the de-duplicated report table."""
-    rows = current_rows(spark, table_path)
-    return rows.groupBy("as_of_month", "loan_status").agg(F.count("*").alias("reports"))
-
-
-def stream_status_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+DELTA_SCHEMA = "as_of_month timestamp_ntz, loan_status string, delta long"
+WINNER_STATE = "received_at timestamp, tp double, has_tp boolean, loan_status string"
+
+
+def _winner_key(received_at, tp, has_tp, status):
+    """Order of competing reports for one loan and month: latest arrival, then
+    highest total paid (missing lowest), then status text; status alone decides
+    the counts, so further ties cannot change them."""
+    return (received_at, bool(has_tp), tp if has_tp else 0.0, status or "")
+
+
+def _count_deltas(key, batches, state):
+    """Keep the winning report of one (id, month) in state; emit -1/+1 when its status changes."""
+    import pandas as pd
+    best = None
+    if state.exists:
+        received_at, tp, has_tp, status = state.get
+        best = (_winner_key(received_at, tp, has_tp, status), (received_at, tp, has_tp, status))
+    before = best[1][3] if best else None
+    for pdf in batches:
+        for received_at, tp, status in zip(pdf["received_at"], pdf["tp"], pdf["loan_status"]):
+            has_tp = tp is not None and not pd.isna(tp)
+            cand = (received_at.to_pydatetime() if hasattr(received_at, "to_pydatetime") else received_at,
+                    float(tp) if has_tp else None, has_tp, status)
+            k = _winner_key(*cand)
+            if best is None or k > best[0]:
+                best = (k, cand)
+    state.update(best[1])
+    after = best[1][3]
+    month = key[1]
+    rows = []
+    if before != after:
+        if before is not None:
+            rows.append((month, before, -1))
+        rows.append((month, after, 1))
+    yield pd.DataFrame(rows, columns=["as_of_month", "loan_status", "delta"])
+
+
+def stream_status_counts(spark: SparkSession, source: str, work: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct reports per report month and status, fed as a stream.
 
-    Restatements replace earlier versions of the same (id, month); the counts
-    are read from the de-duplicated table the stream maintains.
+    State per (loan, month) holds the winning report (latest arrival, then
+    highest total paid), kept in the checkpointed state store; each batch emits
+    only count changes (+1 for a new winner's status, -1 for the status it
+    replaced) to an exactly-once Parquet sink. Work per batch grows with the
+    batch, not with the history, and the counts are the sums of the changes.
     """
-    merge_stream(spark, source, f"{work}/reports_by_month", f"{work}/_checkpoints/status_counts", report_rows,
-                 ["id", "as_of_month"], max_files_per_trigger)
-    return status_counts(spark, f"{work}/reports_by_month")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    as_of = parse_month_year("as_of")
+    reports = stream.where(as_of.isNotNull()).select(
+        to_bigint("id").alias("id"), as_of.alias("as_of_month"), "loan_status", "received_at",
+        to_double("total_pymnt").alias("tp"))
+    deltas = reports.groupBy("id", "as_of_month").applyInPandasWithState(
+        _count_deltas, DELTA_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = deltas.writeStream.outputMode("append").format("parquet") \
+        .option("path", f"{work}/status_count_changes") \
+        .option("checkpointLocation", f"{work}/_checkpoints/status_counts")
+    _run(writer)
+    return status_counts_from_changes(spark, f"{work}/status_count_changes")
+
+
+def status_counts_from_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Reports per (month, status): the sum of the count changes written by the stream."""
+    changes = spark.read.schema(DELTA_SCHEMA).parquet(path)
+    return changes.groupBy("as_of_month", "loan_status").agg(F.sum("delta").alias("reports")) \
+        .where(F.col("reports") != 0)
 
 
 def stream_latest_status(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -56,6 +56,17 @@ def test_status_counts_do_not_depend_on_batches(spark, odd_dir, feed_parts, work
     assert _same(one_by_one, batch) and _same(all_at_once, batch)
 
 
+def test_status_counts_resume_after_stop(spark, odd_dir, feed_parts, work_dir):
+    df, folder, parts = feed_parts
+    _land(df, folder, parts[:2])
+    feed.stream_status_counts(spark, folder, f"{work_dir}/out", max_files_per_trigger=1)
+    _land(df, folder, parts)
+    got = feed.stream_status_counts(spark, folder, f"{work_dir}/out", max_files_per_trigger=1)
+    batch = payments.payment_reports_dedup(spark, odd_dir).groupBy("as_of_month", "loan_status") \
+        .agg(F.count("*").alias("reports"))
+    assert _same(got, batch)
+
+
 def test_late_alerts_once_across_restart(spark, odd_dir, feed_parts, work_dir):
     df, folder, parts = feed_parts
     _land(df, folder, parts[:1])
