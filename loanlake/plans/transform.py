@@ -65,9 +65,17 @@ def table_counts(spark: SparkSession, root: str, names: list[str], label: str =
 
 
 def write_loan_tables(prepared: DataFrame, root: str) -> list[str]:
-    """Write the six loan tables under ``root``, each replaced as a whole."""
-    for table in S.LOAN_TABLES:
-        replace_parquet(table_from_prepared(prepared, table), f"{root}/{table.name}")
+    """Write the six loan tables under ``root``, each replaced as a whole.
+
+    The six writes are independent column-pruned reads of the staged rows, so
+    they are submitted together and Spark schedules their tasks side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(S.LOAN_TABLES)) as pool:
+        futures = [pool.submit(replace_parquet, table_from_prepared(prepared, t), f"{root}/{t.name}")
+                   for t in S.LOAN_TABLES]
+        for f in futures:
+            f.result()
     return [t.name for t in S.LOAN_TABLES]
 
 
