@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.operators import demographics as demo
-from loanlake.operators.loans import add_loan_keys, prepare_extract, spread, table_from_prepared
+from loanlake.operators.loans import add_loan_keys, prepare_extract, spread, table_from_prepared, table_from_raw
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
 from loanlake.sources.csv import write_csv_single
@@ -33,14 +33,25 @@ def prepared_extract(spark: SparkSession, data_dir: str, root: str | None = None
     return stage_prepared(tables.loan_extract(spark, data_dir), root or new_run_dir(spark, "prepared"))
 
 
-def assign_loan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its fixed 64-bit ``loan_id`` and ``borrower_id``."""
-    return prepared_extract(spark, data_dir).select("id", "loan_id", "borrower_id")
+def assign_loan_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every raw row with its 64-bit ``loan_id`` and ``borrower_id``, fixed by writing them once."""
+    keyed = add_loan_keys(tables.loan_extract(spark, data_dir)).select("id", "loan_id", "borrower_id")
+    return stage(keyed, f"{root or new_run_dir(spark, 'keys')}/keys")
+
+
+def single_table(spark: SparkSession, data_dir: str, table: S.Table, root: str | None = None) -> DataFrame:
+    """One typed loan table, keyed on all raw rows before its filter and staged once.
+
+    Only the table's own raw columns are read. Use :func:`normalize_loans` when
+    several tables must share keys.
+    """
+    keyed = spread(add_loan_keys(tables.loan_extract(spark, data_dir)))
+    return stage(table_from_raw(keyed, table), f"{root or new_run_dir(spark, 'table')}/{table.name}")
 
 
 def _table_job(table: S.Table):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return table_from_prepared(prepared_extract(spark, data_dir), table)
+        return single_table(spark, data_dir, table)
     job.__name__ = f"{table.name}_table"
     job.__doc__ = f"The typed ``{table.name}`` table built from the raw extract."
     return job

@@ -126,3 +126,13 @@ def test_caller_key_column_and_groups(spark, odd_dir):
     prepared = prepare_loans(raw, key_column="id")
     assert prepared.where(F.col("loan_id") != F.col("id").cast("bigint")).count() == 0
     assert select_column_group(raw, "payment").columns == S.COLUMN_GROUPS["payment"]
+
+
+def test_single_table_jobs_key_before_filter(spark, odd_dir, work_dir):
+    raw = tables.loan_extract(spark, odd_dir)
+    settled = transform.single_table(spark, odd_dir, S.SETTLEMENT, work_dir)
+    assert settled.count() == raw.where(F.col("debt_settlement_flag") == "Y").count()
+    assert settled.select("loan_id").distinct().count() == settled.count()
+    keys = transform.assign_loan_keys(spark, odd_dir, f"{work_dir}/k")
+    assert keys.count() == raw.count() == keys.select("loan_id").distinct().count()
+    assert keys.collect() == keys.collect()  # stored once: reading again gives the same keys
