@@ -5,9 +5,10 @@ Two modes:
 * ``state_demographics`` (corrected): a city is (state_code, state, city);
   city-level values count once per distinct combination, race cells are per
   city, and ``pop_total`` is the sum of the race columns.
-* ``state_demographics_literal``: the original roll-up kept for parity. Race
-  cells are keyed by city name alone and the per-race ``count`` takes part in
-  the de-duplication, so sums over-count; race sums stay fractional.
+* ``state_demographics_literal``: the literal rules, kept to reproduce
+  figures made by them. Race cells are keyed by city name alone and the
+  per-race ``count`` takes part in the de-duplication, so sums over-count;
+  race sums stay fractional.
 
 Both are aggregations with map-side partial aggregation; the two per-state
 results are joined on the state key, a table of one row per state.
@@ -71,7 +72,7 @@ def state_demographics(flat: DataFrame) -> DataFrame:
 
 
 def state_demographics_literal(flat: DataFrame) -> DataFrame:
-    """The original roll-up, over-counting included: one row per (state_code, state_name)."""
+    """The literal roll-up, over-counting included: one row per (state_code, state_name)."""
     cells = _race_cells(
         flat.where(F.col("city").isNotNull() & F.col("race").isNotNull() & F.col("count").isNotNull()),
         ["city"])

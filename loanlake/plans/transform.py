@@ -127,7 +127,7 @@ def state_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_demographics_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original state roll-up, over-counting included, for parity checks."""
+    """The literal state roll-up (city name as the join key, race counts de-duplicated with the city), kept to reproduce figures made by those rules."""
     return demo.state_demographics_literal(tables.flat_city_demo(spark, data_dir))
 
 
