@@ -322,3 +322,52 @@ def status_long_run_mix(spark: SparkSession, data_dir: str, tolerance: float = 1
             break
     rows = [(s, float(x), steps) for s, x in zip(statuses, v)]
     return spark.createDataFrame(rows, "loan_status string, long_run_share double, steps int")
+
+
+# --- status history as DuckDB SQL (reference queries) ---------------------------
+
+_REPORTS_CTE = f"""{_DEDUP_CTE},
+ext AS (SELECT id, loan_status, issue_d, grade FROM (
+          SELECT {D.bigint('id')} AS id, loan_status, issue_d, grade,
+                 row_number() OVER (PARTITION BY {D.bigint('id')} ORDER BY {D.double('total_pymnt')} DESC NULLS LAST,
+                   loan_status DESC NULLS LAST, issue_d DESC NULLS LAST, grade DESC NULLS LAST) AS r
+          FROM loan_extract WHERE id IS NOT NULL) WHERE r = 1 AND id IS NOT NULL),
+rep0 AS (SELECT id, {D.date(repr(EXTRACT_MONTH).replace('"', "'"))} AS as_of_month, loan_status, 0 AS src FROM ext
+         UNION ALL SELECT id, as_of_month, loan_status, 1 AS src FROM v WHERE rn = 1 AND id IS NOT NULL),
+rep AS (SELECT id, as_of_month, loan_status FROM (
+          SELECT *, row_number() OVER (PARTITION BY id, as_of_month ORDER BY src DESC) AS r FROM rep0) WHERE r = 1)"""
+
+STATUS_HISTORY_INTERVALS_SQL = f"""
+WITH {_REPORTS_CTE},
+h AS (SELECT *, lag(loan_status) OVER (PARTITION BY id ORDER BY as_of_month) AS prev FROM rep),
+p AS (SELECT id, loan_status, as_of_month AS valid_from FROM h WHERE prev IS NULL OR prev <> loan_status),
+q AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to FROM p)
+SELECT id, loan_status, valid_from, valid_to, valid_to IS NULL AS is_current FROM q
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH {_REPORTS_CTE},
+tr AS (SELECT loan_status AS from_status, lead(loan_status) OVER (PARTITION BY id ORDER BY as_of_month) AS to_status
+       FROM rep),
+c AS (SELECT from_status, to_status, count(*) AS transitions FROM tr WHERE to_status IS NOT NULL GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_status) AS share FROM c
+"""
+
+MONTHS_TO_BAD_SQL = f"""
+WITH {_REPORTS_CTE},
+fb AS (SELECT id, min(as_of_month) AS first_bad_month FROM rep WHERE loan_status IN {D.BAD} GROUP BY id),
+e AS (SELECT id, grade, {D.date('issue_d')} AS issue_month FROM ext)
+SELECT e.id, e.grade, e.issue_month, fb.first_bad_month,
+       CAST((year(first_bad_month) - year(issue_month)) * 12 + month(first_bad_month) - month(issue_month) AS INT) AS months
+FROM e JOIN fb ON e.id = fb.id WHERE e.issue_month IS NOT NULL
+"""
+
+SNAPSHOT_STATUS_CHANGES_SQL = f"""
+WITH {_REPORTS_CTE},
+l AS (SELECT id, loan_status FROM (
+        SELECT id, loan_status, row_number() OVER (PARTITION BY id ORDER BY as_of_month DESC, received_at DESC,
+          _tp DESC NULLS LAST, {', '.join(c + ' DESC NULLS LAST' for c in PAYMENT_COLUMNS)}) AS r
+        FROM t WHERE as_of_month IS NOT NULL) WHERE r = 1)
+SELECT e.loan_status AS old_status, l.loan_status AS new_status, count(*) AS loans
+FROM ext e JOIN l ON e.id = l.id WHERE e.loan_status <> l.loan_status GROUP BY ALL
+"""

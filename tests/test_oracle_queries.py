@@ -42,6 +42,10 @@ CASES = {
     "late_payment_reports": (payments.late_payment_reports, payments.LATE_PAYMENT_REPORTS_SQL),
     "orphan_payment_reports": (payments.orphan_payment_reports, payments.ORPHAN_PAYMENT_REPORTS_SQL),
     "payment_status_merge": (merges.payment_status_merge, merges.PAYMENT_STATUS_MERGE_SQL),
+    "status_history_intervals": (payments.status_history_intervals, payments.STATUS_HISTORY_INTERVALS_SQL),
+    "status_transition_counts": (payments.status_transition_counts, payments.STATUS_TRANSITION_COUNTS_SQL),
+    "months_to_bad": (payments.months_to_bad, payments.MONTHS_TO_BAD_SQL),
+    "snapshot_status_changes": (payments.snapshot_status_changes, payments.SNAPSHOT_STATUS_CHANGES_SQL),
     "state_demographics": (transform.state_demographics, demo.STATE_DEMOGRAPHICS_SQL),
     "state_demographics_literal": (transform.state_demographics_literal, demo.STATE_DEMOGRAPHICS_LITERAL_SQL),
     "race_share_by_state": (transform.race_share_by_state, demo.RACE_SHARE_BY_STATE_SQL),
