@@ -371,3 +371,20 @@ l AS (SELECT id, loan_status FROM (
 SELECT e.loan_status AS old_status, l.loan_status AS new_status, count(*) AS loans
 FROM ext e JOIN l ON e.id = l.id WHERE e.loan_status <> l.loan_status GROUP BY ALL
 """
+
+COHORT_STATUS_BY_MONTH_SQL = f"""
+WITH {_REPORTS_CTE},
+loans AS (SELECT id, year({D.date('issue_d')}) AS issue_year FROM ext WHERE {D.date('issue_d')} IS NOT NULL),
+bounds AS (SELECT year(f) * 12 + month(f) - 1 AS lo,
+                  greatest(coalesce(year(m) * 12 + month(m) - 1, 0), year(f) * 12 + month(f) - 1) AS hi
+           FROM (SELECT max(as_of_month) AS m, {D.date("'" + EXTRACT_MONTH + "'")} AS f FROM v WHERE rn = 1)),
+months AS (SELECT make_timestamp(CAST(i // 12 AS INT), CAST(i % 12 + 1 AS INT), 15, 0, 0, 0) AS month
+           FROM bounds, range(bounds.lo, bounds.hi + 1) AS t(i)),
+s AS (SELECT l.id, l.issue_year, mo.month, r.loan_status,
+             row_number() OVER (PARTITION BY l.id, mo.month ORDER BY r.as_of_month DESC) AS rk
+      FROM loans l CROSS JOIN months mo JOIN rep r ON r.id = l.id AND r.as_of_month <= mo.month)
+SELECT CAST(issue_year AS INT) AS issue_year, month, count(*) AS loans,
+       count(*) FILTER (WHERE loan_status IN {D.BAD}) AS bad_loans,
+       count(*) FILTER (WHERE loan_status IN {D.BAD}) / count(*) AS bad_share
+FROM s WHERE rk = 1 GROUP BY ALL
+"""

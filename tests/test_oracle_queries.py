@@ -45,6 +45,7 @@ CASES = {
     "status_history_intervals": (payments.status_history_intervals, payments.STATUS_HISTORY_INTERVALS_SQL),
     "status_transition_counts": (payments.status_transition_counts, payments.STATUS_TRANSITION_COUNTS_SQL),
     "months_to_bad": (payments.months_to_bad, payments.MONTHS_TO_BAD_SQL),
+    "cohort_status_by_month": (payments.cohort_status_by_month, payments.COHORT_STATUS_BY_MONTH_SQL),
     "snapshot_status_changes": (payments.snapshot_status_changes, payments.SNAPSHOT_STATUS_CHANGES_SQL),
     "state_demographics": (transform.state_demographics, demo.STATE_DEMOGRAPHICS_SQL),
     "state_demographics_literal": (transform.state_demographics_literal, demo.STATE_DEMOGRAPHICS_LITERAL_SQL),
