@@ -511,3 +511,30 @@ def credit_preview_transposed(spark: SparkSession, data_dir: str, n: int = 5) ->
         F.max(F.when(F.col("row_number") == k, F.col("value"))).alias(f"row_{k}") for k in range(1, n + 1)])
     return positions.join(wide, "column_name", "left").select("column_name", "position",
                                                               *[f"row_{k}" for k in range(1, n + 1)])
+
+
+def _conflicting_ids_sql() -> str:
+    others = [c for group in S.COLUMN_GROUPS.values() for c in group if c != "id"]
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {D.q(c)}) + CAST(count(*) FILTER (WHERE {D.q(c)} IS NULL) > 0 AS INT) > 1 "
+        f"THEN '{c}' END" for c in others)
+    return f"""
+WITH d AS (SELECT *, count(*) AS n FROM loan_extract WHERE id IS NOT NULL GROUP BY ALL)
+SELECT id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions,
+       list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS differing_columns
+FROM d GROUP BY id HAVING count(*) >= 2
+"""
+
+
+CONFLICTING_IDS_SQL = _conflicting_ids_sql()
+
+DEMO_DUPLICATE_RECORDS_SQL = """
+SELECT recordid, count(*) AS copies,
+       count(DISTINCT {'d': datasetid, 't': record_timestamp, 'f': fields}) = 1 AS identical
+FROM city_demo GROUP BY recordid HAVING count(*) > 1
+"""
+
+PREVIEW_LOANS_HEAD_SQL = (
+    "SELECT id, " + ", ".join(D.q(c) for c in S.COLUMN_GROUPS["loan"]) + " FROM loan_extract ORDER BY "
+    "TRY_CAST(id AS DECIMAL(38,0)) ASC NULLS LAST, "
+    + ", ".join(f"{D.q(c)} ASC NULLS FIRST" for c in S.COLUMN_GROUPS["loan"]) + " LIMIT 5")

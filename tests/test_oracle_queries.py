@@ -10,6 +10,9 @@ from tests.conftest import assert_same_rows, duck_connection
 
 CASES = {
     "check_keys": (quality.check_keys, quality.CHECK_KEYS_SQL),
+    "conflicting_ids": (quality.conflicting_ids, quality.CONFLICTING_IDS_SQL),
+    "demo_duplicate_records": (quality.demo_duplicate_records, quality.DEMO_DUPLICATE_RECORDS_SQL),
+    "preview_loans_head": (quality.preview_loans_head, quality.PREVIEW_LOANS_HEAD_SQL),
     "duplicate_raw_rows": (quality.duplicate_raw_rows, quality.DUPLICATE_RAW_ROWS_SQL),
     "check_date_formats": (quality.check_date_formats, quality.CHECK_DATE_FORMATS_SQL),
     "check_term_values": (quality.check_term_values, quality.CHECK_TERM_VALUES_SQL),
