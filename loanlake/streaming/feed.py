@@ -77,38 +77,44 @@ DELTA_SCHEMA = "as_of_month timestamp_ntz, loan_status string, delta long"
 WINNER_STATE = "received_at timestamp, tp double, has_tp boolean, loan_status string"
 
 
-def _winner_key(received_at, tp, has_tp, status):
-    """Order of competing reports for one loan and month: latest arrival, then
-    highest total paid (missing lowest), then status text; status alone decides
-    the counts, so further ties cannot change them."""
-    return (received_at, bool(has_tp), tp if has_tp else 0.0, status or "")
+def count_delta_function():
+    """The per-(id, month) state function of :func:`stream_status_counts`.
 
-
-def _count_deltas(key, batches, state):
-    """Keep the winning report of one (id, month) in state; emit -1/+1 when its status changes."""
+    Built as a closure so it travels with the job by value: Python workers
+    need no installed copy of this package to run it.
+    """
     import pandas as pd
-    best = None
-    if state.exists:
-        received_at, tp, has_tp, status = state.get
-        best = (_winner_key(received_at, tp, has_tp, status), (received_at, tp, has_tp, status))
-    before = best[1][3] if best else None
-    for pdf in batches:
-        for received_at, tp, status in zip(pdf["received_at"], pdf["tp"], pdf["loan_status"]):
-            has_tp = tp is not None and not pd.isna(tp)
-            cand = (received_at.to_pydatetime() if hasattr(received_at, "to_pydatetime") else received_at,
-                    float(tp) if has_tp else None, has_tp, status)
-            k = _winner_key(*cand)
-            if best is None or k > best[0]:
-                best = (k, cand)
-    state.update(best[1])
-    after = best[1][3]
-    month = key[1]
-    rows = []
-    if before != after:
-        if before is not None:
-            rows.append((month, before, -1))
-        rows.append((month, after, 1))
-    yield pd.DataFrame(rows, columns=["as_of_month", "loan_status", "delta"])
+
+    def winner_key(received_at, tp, has_tp, status):
+        # Latest arrival, then highest total paid (missing lowest), then status
+        # text; status alone decides the counts, so further ties cannot change them.
+        return (received_at, bool(has_tp), tp if has_tp else 0.0, status or "")
+
+    def count_deltas(key, batches, state):
+        """Keep the winning report of one (id, month) in state; emit -1/+1 when its status changes."""
+        best = None
+        if state.exists:
+            received_at, tp, has_tp, status = state.get
+            best = (winner_key(received_at, tp, has_tp, status), (received_at, tp, has_tp, status))
+        before = best[1][3] if best else None
+        for pdf in batches:
+            for received_at, tp, status in zip(pdf["received_at"], pdf["tp"], pdf["loan_status"]):
+                has_tp = tp is not None and not pd.isna(tp)
+                when = received_at.to_pydatetime() if hasattr(received_at, "to_pydatetime") else received_at
+                cand = (when, float(tp) if has_tp else None, has_tp, status)
+                k = winner_key(*cand)
+                if best is None or k > best[0]:
+                    best = (k, cand)
+        state.update(best[1])
+        after = best[1][3]
+        rows = []
+        if before != after:
+            if before is not None:
+                rows.append((key[1], before, -1))
+            rows.append((key[1], after, 1))
+        yield pd.DataFrame(rows, columns=["as_of_month", "loan_status", "delta"])
+
+    return count_deltas
 
 
 def stream_status_counts(spark: SparkSession, source: str, work: str,
@@ -128,7 +134,7 @@ def stream_status_counts(spark: SparkSession, source: str, work: str,
         to_bigint("id").alias("id"), as_of.alias("as_of_month"), "loan_status", "received_at",
         to_double("total_pymnt").alias("tp"))
     deltas = reports.groupBy("id", "as_of_month").applyInPandasWithState(
-        _count_deltas, DELTA_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
+        count_delta_function(), DELTA_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
     writer = deltas.writeStream.outputMode("append").format("parquet") \
         .option("path", f"{work}/status_count_changes") \
         .option("checkpointLocation", f"{work}/_checkpoints/status_counts")
