@@ -90,10 +90,6 @@ SELECT term AS raw_term, {D.term('term')} AS months, count(*) AS rows FROM loan_
 """
 
 
-def _table_condition(table: S.Table):
-    return (F.col(table.flag) == "Y") if table.flag else F.lit(True)
-
-
 def check_column_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed column of the six loan tables: missing, failing and converted values.
 

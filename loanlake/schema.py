@@ -207,12 +207,3 @@ def group_of(column: str) -> str | None:
         if column in members:
             return group
     return None
-
-
-def raw_type_map() -> dict[str, str]:
-    """Declared type of every raw column that lands in one of the six loan tables."""
-    out: dict[str, str] = {}
-    for table in LOAN_TABLES:
-        for c in table.value_columns:
-            out[c.raw_name] = c.type_name
-    return out

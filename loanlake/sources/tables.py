@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.session import table_path
 
@@ -34,8 +33,3 @@ def city_demo(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_city_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """City demographics with the ``fields`` object turned into columns."""
     return city_demo(spark, data_dir).select("fields.*")
-
-
-def all_text(df: DataFrame) -> DataFrame:
-    """Cast every column to text, as a raw CSV extract would arrive."""
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])

@@ -173,3 +173,13 @@ def test_top_titles_per_state(spark, odd_dir):
 def spark_rows(_, spark, odd_dir):
     from loanlake.plans import portfolio
     return portfolio.top_emp_titles_per_state(spark, odd_dir).collect()
+
+
+def test_accepted_rows_are_the_rest(spark, odd_dir, work_dir):
+    bad = quality.quarantine_bad_rows(spark, odd_dir, work_dir)
+    accepted = quality.accepted_rows(spark, work_dir)
+    raw = tables.loan_extract(spark, odd_dir)
+    assert accepted.columns == raw.columns
+    _, good = quality.split_quarantine(raw)
+    assert accepted.exceptAll(good).count() == 0 and good.exceptAll(accepted).count() == 0
+    assert bad.count() > 0 and accepted.count() < raw.count()
