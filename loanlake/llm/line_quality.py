@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.common import read, ship_with_jobs
+from loanlake.llm.hashing import hash_words
 
 ship_with_jobs(__name__)
 
@@ -72,19 +73,10 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     chars = np.bincount(line_of * 7 + kind, minlength=n * 7).reshape(n, 7).astype(float)
 
     # Words as hashes, to find stutters, repeated word pairs and repeated lines.
-    inside = kind != _SPACE
-    begins = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    begins, word = hash_words(codes, kind != _SPACE)
     words = np.zeros(n)
     stutter, again, repeated = np.zeros(n), np.zeros(n), np.zeros(n)
     if len(begins):
-        index = np.arange(len(codes))
-        opened = np.zeros(len(codes), np.int64)
-        opened[begins] = begins
-        place = index - np.maximum.accumulate(opened)
-        value = (codes.astype(np.uint64) + np.uint64(7)) * _POWERS[place & 63] * inside
-        word = np.add.reduceat(value, begins)
-        word ^= word >> np.uint64(31)
-        word *= np.uint64(0x9E3779B97F4A7C15)
         word_line = line_of[begins]
         words = np.bincount(word_line, minlength=n).astype(float)
         same_line = word_line[1:] == word_line[:-1]
@@ -116,9 +108,6 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.hstack([own, before, after]), length.astype(float), counts
 
 
-_POWERS = np.cumprod(np.concatenate(([1], np.full(63, 0x100000001B3, np.uint64))).astype(np.uint64))
-
-
 @dataclass
 class LineModel:
     """Weights of "good" over "bad" per feature, the 2 x 2 transition scores, and the calibration."""
@@ -268,6 +257,16 @@ def score_documents(documents: DataFrame, model: LineModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(rows, "doc_id long, score double")
 
 
+def accepted(documents: DataFrame, model: LineModel) -> DataFrame:
+    """The documents, with all their columns, whose score reaches the acceptance threshold."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([np.zeros(0), *(score_texts(chunk, model) for chunk in _chunks(texts))]))
+
+    return documents.where(score("text") >= ACCEPTED_FROM)
+
+
 def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of all documents from a model trained on the labelled ones."""
     documents = read(spark, data_dir, "documents")
