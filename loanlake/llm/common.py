@@ -15,6 +15,9 @@ from loanlake.session import new_run_dir, table_path
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SPACE_RUN = r"[\x20\x09-\x0D]+"
 
+# Staged tables up to this size (as compressed files) are joined without shuffling the other side.
+LOOKUP_BYTES = 16_000_000
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -38,6 +41,16 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def lookup(rows: DataFrame, staged: DataFrame, on: Column, how: str) -> DataFrame:
+    """Join ``rows`` with a table just staged, sending it to all executors if its files are small.
+
+    That spares a shuffle of long texts. A staged table above the limit is joined like any other.
+    """
+    files = staged.sparkSession.read.format("binaryFile").load(staged.inputFiles())
+    small = (files.agg(F.sum("length")).first()[0] or 0) <= LOOKUP_BYTES
+    return rows.join(F.broadcast(staged) if small else staged, on, how)
+
+
 def split_words(text: Column) -> Column:
     """Words of a text between white space, as an array; NULL and blank texts have none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm.common import let, lower_ascii, read, stage
+from loanlake.llm.common import let, lookup, lower_ascii, read, stage
 
 PASSAGE_WORDS = 13
 GRAM_WORDS = 8
@@ -95,7 +95,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     per_document = met.join(items, "item").groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("item_id", "words", "passage", "shift")).alias("hits"))
     words = F.col("words")
-    located = texts.join(stage(per_document, "benchmark-hits"), F.col("doc_id") == F.col("_doc"), "left").select(
+    located = lookup(texts, stage(per_document, "benchmark-hits"), F.col("doc_id") == F.col("_doc"), "left").select(
         "doc_id", "hits", content_words(F.col("text")).alias("words")).select(
         "doc_id", F.size(words).cast("long").alias("n_words"),
         F.when(F.col("hits").isNotNull(), F.filter(F.transform("hits", lambda h: F.struct(

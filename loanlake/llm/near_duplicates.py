@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm.common import let, lower_ascii, read, ship_with_jobs, split_words, stage
+from loanlake.llm.common import let, lookup, lower_ascii, read, ship_with_jobs, split_words, stage
 from loanlake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -91,7 +91,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough."""
     pairs = stage(pairs, "near-duplicate-pairs")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicate-candidates")
-    sets = stage(texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").select(
+    sets = stage(lookup(texts, wanted, F.col("doc_id") == F.col("id"), "left_semi").select(
         F.col("doc_id").alias("id"), shingles(F.col("text")).alias("set")), "near-duplicate-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
