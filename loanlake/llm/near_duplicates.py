@@ -126,6 +126,18 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _shareable(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """For each of the given texts, how many of its shingles occur in any other of them."""
+    ids = stage(ids, "near-duplicate-open-ids").withColumnRenamed("id", "wanted")
+    each = lookup(documents, ids, F.col("doc_id") == F.col("wanted"), "left_semi").select(
+        F.col("doc_id").alias("id"), F.explode(shingles(F.col("text"))).alias("shingle"))
+    alone = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).where("texts = 1")
+    own = alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    return stage(ids.join(own, F.col("wanted") == F.col("id"), "left").select(
+        F.col("wanted").alias("id"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shareable")),
+        "near-duplicate-shareable")
+
+
 def _groups(texts: DataFrame, documents: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the texts that are linked with any other."""
     buckets = _buckets(texts)
@@ -138,9 +150,12 @@ def _groups(texts: DataFrame, documents: DataFrame) -> DataFrame:
         "bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stage(placed.join(mixed.select("bucket"), "bucket"), "near-duplicate-open")
-    other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component")))
-    open_pairs = (placed.join(other, "bucket")
-                  .where((F.col("component") < F.col("component_2")) & _alike_in_size("n_shingles", "n_shingles_2"))
+    placed = placed.join(_shareable(placed.select("id", "n_shingles").distinct(), documents), "id")
+    other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component", "shareable")))
+    # The two can share no more than the smaller number of shareable shingles.
+    most = F.least("shareable", "shareable_2")
+    enough = 100 * most >= MIN_PERCENT * (F.col("n_shingles") + F.col("n_shingles_2") - most)
+    open_pairs = (placed.join(other, "bucket").where((F.col("component") < F.col("component_2")) & enough)
                   .select(*_pair("id", "id_2")).distinct().join(first, ["a", "b"], "left_anti"))
     more = _verified(open_pairs, documents)
     return groups if more.isEmpty() else connected_components(links.union(more))
@@ -154,8 +169,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets are first folded into one. In every band bucket the members are compared
     with the bucket's leader. Only members that then still lie in different groups are compared with
-    each other, so a large group of near copies costs one comparison per member and band, and no link
-    that would join two groups is left out.
+    each other, unless too many of their shingles occur nowhere else. So a large group of near copies
+    costs one comparison per member and band, and no link that would join two groups is left out.
     """
     texts = documents.select("doc_id", "text")
     sets = texts.select("doc_id", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).select(
