@@ -21,6 +21,7 @@ from loanlake.llm.components import connected_components
 SHINGLE_WORDS = 5
 BANDS = 28
 ROWS = 6
+PROFILE_BITS = 512
 # Two documents are linked when they share at least this percentage of all their shingles.
 MIN_PERCENT = 85
 _CHUNK = 1 << 16
@@ -64,14 +65,27 @@ def signatures(places: np.ndarray, starts: np.ndarray, coordinates: int) -> np.n
     return out
 
 
+def profiles(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each part of the shingle space, as 64-bit words per text."""
+    text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(values))))
+    part = (values >> np.uint64(20)).astype(np.int64) % PROFILE_BITS
+    counts = np.bincount(text * PROFILE_BITS + part, minlength=len(starts) * PROFILE_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
+def _lists(values: np.ndarray, size: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, size, dtype=np.int32)), pa.array(values))
+
+
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the shingle lists by one 64-bit key per band."""
+    """Replace the shingle lists by one 64-bit key per band and the profile."""
     weights = (np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
     for batch in batches:
         lists = batch.column("shingles")
         ends = lists.offsets.to_numpy().astype(np.int64)
         values = lists.values.to_numpy().view(np.uint64)
         keys = np.empty((len(lists), BANDS), np.uint64)
+        parity = [np.zeros(0, np.int64)]
         first = 0
         while first < len(lists):
             # Whole texts up to the chunk size, so that the work stays in the processor's cache.
@@ -80,11 +94,12 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mixed = rows.reshape(-1, BANDS, ROWS).astype(np.uint64) * weights
             mixed ^= mixed >> np.uint64(29)
             keys[first:last] = (mixed * weights[::-1]).sum(axis=2, dtype=np.uint64)
+            parity.append(profiles(values[ends[first]:ends[last]], ends[first:last] - ends[first]))
             first = last
-        bands = pa.ListArray.from_arrays(pa.array(np.arange(0, len(lists) * BANDS + 1, BANDS, dtype=np.int32)),
-                                         pa.array(keys.reshape(-1).view(np.int64)))
+        made = [_lists(keys.reshape(-1).view(np.int64), BANDS), _lists(np.concatenate(parity), PROFILE_BITS // 64)]
         kept = ["doc_id", "n_shingles", "content", "content_check"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), bands], names=[*kept, "bands"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *made],
+                                         names=[*kept, "bands", "profile"])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -126,16 +141,14 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _shareable(ids: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each of the given texts, how many of its shingles occur in any other of them."""
-    ids = stage(ids, "near-duplicate-open-ids").withColumnRenamed("id", "wanted")
-    each = lookup(documents, ids, F.col("doc_id") == F.col("wanted"), "left_semi").select(
-        F.col("doc_id").alias("id"), F.explode(shingles(F.col("text"))).alias("shingle"))
-    alone = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).where("texts = 1")
-    own = alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    return stage(ids.join(own, F.col("wanted") == F.col("id"), "left").select(
-        F.col("wanted").alias("id"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shareable")),
-        "near-duplicate-shareable")
+def _may_link(profile: str, other: str, n: str, m: str) -> Column:
+    """False when two texts surely share too little.
+
+    A profile holds one parity bit per part of the shingle space. Each differing bit stands for at
+    least one shingle that only one of the texts has, so the bits never rule out a true link.
+    """
+    apart = sum((F.bit_count(F.col(profile)[i].bitwiseXOR(F.col(other)[i])) for i in range(PROFILE_BITS // 64)), F.lit(0))
+    return (100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * (F.col(n) + F.col(m))
 
 
 def _groups(texts: DataFrame, documents: DataFrame) -> DataFrame:
@@ -150,12 +163,11 @@ def _groups(texts: DataFrame, documents: DataFrame) -> DataFrame:
         "bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stage(placed.join(mixed.select("bucket"), "bucket"), "near-duplicate-open")
-    placed = placed.join(_shareable(placed.select("id", "n_shingles").distinct(), documents), "id")
-    other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component", "shareable")))
-    # The two can share no more than the smaller number of shareable shingles.
-    most = F.least("shareable", "shareable_2")
-    enough = 100 * most >= MIN_PERCENT * (F.col("n_shingles") + F.col("n_shingles_2") - most)
-    open_pairs = (placed.join(other, "bucket").where((F.col("component") < F.col("component_2")) & enough)
+    placed = placed.join(texts.select(F.col("doc_id").alias("id"), "profile"), "id")
+    other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component", "profile")))
+    open_pairs = (placed.join(other, "bucket")
+                  .where((F.col("component") < F.col("component_2")) & _alike_in_size("n_shingles", "n_shingles_2")
+                         & _may_link("profile", "profile_2", "n_shingles", "n_shingles_2"))
                   .select(*_pair("id", "id_2")).distinct().join(first, ["a", "b"], "left_anti"))
     more = _verified(open_pairs, documents)
     return groups if more.isEmpty() else connected_components(links.union(more))
@@ -169,7 +181,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets are first folded into one. In every band bucket the members are compared
     with the bucket's leader. Only members that then still lie in different groups are compared with
-    each other, unless too many of their shingles occur nowhere else. So a large group of near copies
+    each other, unless their profiles already rule a link out. So a large group of near copies
     costs one comparison per member and band, and no link that would join two groups is left out.
     """
     texts = documents.select("doc_id", "text")
@@ -177,7 +189,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.xxhash64("shingles").alias("content"),
         F.xxhash64(F.lit(1), "shingles").alias("content_check"), "shingles")
     signed = stage(sets.mapInArrow(
-        _band_keys, "doc_id long, n_shingles long, content long, content_check long, bands array<long>"), "near-duplicate-signatures")
+        _band_keys, "doc_id long, n_shingles long, content long, content_check long, bands array<long>, "
+        "profile array<long>"), "near-duplicate-signatures")
     same = ["content", "content_check", "n_shingles"]
     firsts = stage(signed.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
                    "near-duplicate-contents")
