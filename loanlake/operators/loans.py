@@ -8,6 +8,7 @@ input partitioning, and the raw text is parsed only once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +16,47 @@ from loanlake import schema as S
 from loanlake.functions.parsing import convert
 
 
+# Keys hold the file's place above this many bits and the row's place in the file below.
+_ROW_BITS = 40
+
+
+def _file_positions(raw: DataFrame) -> DataFrame:
+    """Rows read from Parquet files with ``loan_id`` from file and row number.
+
+    The list of files (one row each) is sent to every task; the rows themselves do not move.
+    """
+    paths = sorted(r[0] for r in raw.select(F.col("_metadata.file_path")).distinct().collect())
+    files = raw.sparkSession.createDataFrame(list(enumerate(paths, 1)), "_place bigint, _path string")
+    placed = raw.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    key = F.shiftleft("_place", _ROW_BITS).bitwiseOR(F.col("_row"))
+    return placed.join(F.broadcast(files), F.col("_file") == F.col("_path"), "left").withColumn("loan_id", key).drop(
+        "_place", "_path", "_file", "_row")
+
+
 def add_loan_keys(raw: DataFrame, key_column: str | None = None) -> DataFrame:
     """Add ``loan_id`` and ``borrower_id`` (equal, 64-bit, unique per row).
 
-    Without ``key_column``, ``monotonically_increasing_id`` puts the partition
-    number in the upper 31 bits, so values exceed 32 bits beyond the first
-    partition; it is computed per task without a shuffle or a single-partition
-    window. Stage the result (see :func:`loanlake.sources.files.stage`) before
-    reading it twice. With ``key_column`` (a caller's unique key, needed when
-    batches are appended over time) the key is that column as a bigint, the
-    same on every run.
+    For rows read straight from Parquet files, the key is the file's place in the sorted file list and
+    the row's number in its file, so every job over the same files gives a row the same key, however
+    the files are split among tasks. With ``key_column`` (a caller's unique key, needed when batches are
+    appended over time) the key is that column as a bigint. Rows from any other source have no fixed
+    place; they get increasing ids, which stay fixed once the result is staged
+    (see :func:`loanlake.sources.files.stage`).
     """
-    key = F.col(key_column).cast("bigint") if key_column else F.monotonically_increasing_id()
-    return raw.withColumn("loan_id", key).withColumn("borrower_id", F.col("loan_id"))
+    if key_column:
+        keyed = raw.withColumn("loan_id", F.col(key_column).cast("bigint"))
+    elif _has_row_numbers(raw):
+        keyed = _file_positions(raw)
+    else:
+        keyed = raw.withColumn("loan_id", F.monotonically_increasing_id())
+    return keyed.withColumn("borrower_id", F.col("loan_id"))
+
+
+def _has_row_numbers(raw: DataFrame) -> bool:
+    try:
+        return bool(raw.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
 
 
 def select_column_group(raw: DataFrame, group: str) -> DataFrame:
@@ -40,23 +69,6 @@ def prepare_loans(raw: DataFrame, key_column: str | None = None) -> DataFrame:
     return prepare_extract(add_loan_keys(raw, key_column))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits than cores.
-
-    Parsing 140 columns is CPU work; a large input already arrives in many
-    splits and is left as it is, while a few big files (one row group each)
-    would otherwise be parsed by a handful of tasks. Round-robin repartition is
-    made deterministic by Spark (rows are sorted before it), so a retried task
-    sees the same rows.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input layout
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def typed_value(column: S.Column) -> Column:
     """The typed expression for one target column, from its raw text column."""
     return convert(F.col(f"`{column.raw_name}`"), column.type_name, column.name).alias(column.name)

@@ -20,13 +20,13 @@ from loanlake import schema as S
 from loanlake.functions import duck as D
 from loanlake.functions.parsing import is_bad_status, month_index, parse_month_year, to_bigint, to_double
 from loanlake.operators.loans import typed_value
+from loanlake.session import new_run_dir
 from loanlake.sources import tables
+from loanlake.sources.files import stage
 
 PAYMENT_COLUMNS = [c.name for c in S.PAYMENT.value_columns]
 # Month the extract describes; its rows count as that month's status reports.
 EXTRACT_MONTH = "Dec-2018"
-# Upper bound on distinct statuses for the roll-rate matrix held on the driver.
-MAX_STATUSES = 1000
 
 
 def _typed_payment_columns() -> list[Column]:
@@ -270,17 +270,16 @@ def _roll_rate_inputs(spark: SparkSession, data_dir: str) -> tuple[list[str], np
     """Start shares and the roll-rate matrix, as small driver-side arrays.
 
     Both are aggregates over the whole history whose size is bounded by the
-    number of distinct statuses (checked), not by the number of loans.
+    number of distinct statuses, not by the number of loans.
     """
-    reports = status_reports(tables.loan_extract(spark, data_dir), tables.payment_updates(spark, data_dir))
+    reports = stage(status_reports(tables.loan_extract(spark, data_dir), tables.payment_updates(spark, data_dir)),
+                    f"{new_run_dir(spark, 'roll_rates')}/reports")
     current = history_intervals(reports).where("is_current").groupBy("loan_status").count()
     counts = transition_counts(reports)
     start_rows = current.collect()
     pair_rows = counts.select("from_status", "to_status", "transitions").collect()
     statuses = sorted({r["loan_status"] for r in start_rows} | {r["from_status"] for r in pair_rows}
                       | {r["to_status"] for r in pair_rows}, key=lambda s: (s is None, s))
-    if len(statuses) > MAX_STATUSES:
-        raise ValueError(f"{len(statuses)} distinct statuses exceed the limit of {MAX_STATUSES}")
     index = {s: i for i, s in enumerate(statuses)}
     start = np.zeros(len(statuses))
     for r in start_rows:

@@ -9,7 +9,7 @@ already aggregated rows, never on raw loans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake import schema as S
@@ -77,19 +77,23 @@ FROM loan_extract GROUP BY ALL
 """
 
 
+def _band(value: Column, width: int, top: int) -> Column:
+    """Lower end of the band that holds ``value``; NULL stays NULL, which ``least`` alone would skip."""
+    return F.when(value.isNotNull(), F.least(F.floor(value / width) * width, F.lit(top))).cast("bigint")
+
+
 def income_band_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad-loan rate by annual-income band (25,000 wide, 200,000+) and DTI band (10 wide, 40+)."""
     raw = tables.loan_extract(spark, data_dir)
-    income = F.least(F.floor(to_double("annual_inc") / 25000) * 25000, F.lit(200000)).cast("bigint")
-    dti = F.least(F.floor(to_double("dti") / 10) * 10, F.lit(40)).cast("bigint")
+    income, dti = _band(to_double("annual_inc"), 25000, 200000), _band(to_double("dti"), 10, 40)
     return raw.groupBy(income.alias("income_band"), dti.alias("dti_band")).agg(
         F.count("*").alias("loans"), F.count_if(_bad()).alias("bad_loans"),
         (F.count_if(_bad()) / F.count("*")).alias("bad_rate"))
 
 
 INCOME_BAND_BAD_RATES_SQL = f"""
-SELECT CAST(least(floor({D.double('annual_inc')} / 25000) * 25000, 200000) AS BIGINT) AS income_band,
-       CAST(least(floor({D.double('dti')} / 10) * 10, 40) AS BIGINT) AS dti_band,
+SELECT CASE WHEN {D.double('annual_inc')} IS NOT NULL THEN CAST(least(floor({D.double('annual_inc')} / 25000) * 25000, 200000) AS BIGINT) END AS income_band,
+       CASE WHEN {D.double('dti')} IS NOT NULL THEN CAST(least(floor({D.double('dti')} / 10) * 10, 40) AS BIGINT) END AS dti_band,
        count(*) AS loans, count(*) FILTER (WHERE loan_status IN {D.BAD}) AS bad_loans,
        count(*) FILTER (WHERE loan_status IN {D.BAD}) / count(*) AS bad_rate
 FROM loan_extract GROUP BY ALL

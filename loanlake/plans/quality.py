@@ -17,8 +17,8 @@ from loanlake.functions.parsing import (
     parse_month_year, parse_term, sql_convert, sql_month_year, sql_term, to_double,
 )
 from loanlake.functions.text import normalize_title
-from loanlake.operators.loans import spread
 from loanlake.operators.reshape import all_not_null, any_not_null, chunked_stats_sql, to_long
+from loanlake.plans import transform
 from loanlake.session import new_run_dir, sql_over
 from loanlake.sources import tables
 from loanlake.sources.files import replace_parquet
@@ -277,15 +277,17 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, output_root: str | N
 
     One pass checks every row and writes it under ``<root>/checked``,
     partitioned by ``quarantined``; good rows are then the ``false`` partition
-    (read with partition pruning, ready for the split) and the quarantine
-    table ``<root>/quarantine`` lists each bad row once per reason.
+    (read with partition pruning) and the quarantine table ``<root>/quarantine``
+    lists each bad row once per reason. The good rows are then split into the
+    six loan tables under ``<root>/tables``.
     """
     root = output_root or new_run_dir(spark, "quarantine")
-    checked = quarantine_reasons(spread(tables.loan_extract(spark, data_dir))) \
+    checked = quarantine_reasons(tables.loan_extract(spark, data_dir)) \
         .withColumn("quarantined", F.col("reasons") != "")
     replace_parquet(checked, f"{root}/checked", partition_by=["quarantined"])
     stored = spark.read.parquet(f"{root}/checked")
     replace_parquet(_bad_rows(stored.where(F.col("quarantined").cast("boolean"))), f"{root}/quarantine")
+    transform.normalize_raw(accepted_rows(spark, root), f"{root}/tables")
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -302,8 +304,9 @@ def installment_consistency(spark: SparkSession, data_dir: str, tolerance: float
                     parse_term("term").alias("term"), to_double("installment").alias("installment"))
     df = df.dropna(subset=["funded_amnt", "int_rate", "term", "installment"])
     r = F.col("int_rate") / 1200
-    expected = F.when(r == 0, F.col("funded_amnt") / F.col("term")).otherwise(
-        F.col("funded_amnt") * r / (1 - F.pow(1 + r, -F.col("term"))))
+    # A term of no months has no level payment, and its loan no expected installment.
+    expected = F.when(r == 0, F.try_divide("funded_amnt", "term")).otherwise(
+        F.try_divide(F.col("funded_amnt") * r, 1 - F.pow(1 + r, -F.col("term"))))
     df = df.withColumn("expected_installment", expected)
     return df.where(F.abs(F.col("installment") - F.col("expected_installment"))
                     > tolerance * F.col("expected_installment"))

@@ -61,9 +61,10 @@ def stratified_sample_by_grade(spark: SparkSession, data_dir: str, fraction: flo
                                seed: int = 42) -> DataFrame:
     """A ``fraction`` sample of loans within each grade (NULL grade included).
 
-    Every row is kept independently with probability ``fraction`` (Bernoulli
-    sampling), which samples each grade at the same rate without grouping a
-    grade's rows anywhere; the seed makes the draw repeatable.
+    A row is kept when the hash of its grade, loan number and seed falls into the lowest ``fraction`` of
+    the hash range. That samples every grade at the same rate without gathering its rows, and draws the
+    same loans however the table is stored. Rows without a loan number are told apart by their contents.
     """
     raw = tables.loan_extract(spark, data_dir)
-    return raw.where(F.rand(seed) < fraction)
+    loan = F.coalesce(F.col("id"), F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns]).cast("string"))
+    return raw.where(F.pmod(F.xxhash64(F.lit(seed), "grade", loan), F.lit(1_000_000)) < int(fraction * 1_000_000))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.operators import demographics as demo
-from loanlake.operators.loans import add_loan_keys, prepare_extract, spread, table_from_prepared, table_from_raw
+from loanlake.operators.loans import add_loan_keys, prepare_extract, table_from_prepared, table_from_raw
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
 from loanlake.sources.csv import write_csv_single
@@ -24,9 +24,14 @@ from loanlake.sources.files import replace_parquet, stage
 PREPARED = "_staging/prepared"
 
 
-def stage_prepared(raw: DataFrame, root: str) -> DataFrame:
-    """Key the raw rows once, parse and type them, and stage them under ``root``."""
-    return stage(prepare_extract(spread(add_loan_keys(raw))), f"{root}/{PREPARED}")
+def stage_prepared(raw: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Key the raw rows once, parse and type them, and stage them under ``root``.
+
+    Parsing runs on the input's own splits. For input in a few large splits, ``partitions`` deals the
+    keyed rows out anew first, at the price of a shuffle.
+    """
+    keyed = add_loan_keys(raw)
+    return stage(prepare_extract(keyed.repartition(partitions) if partitions else keyed), f"{root}/{PREPARED}")
 
 
 def prepared_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def single_table(spark: SparkSession, data_dir: str, table: S.Table, root: str |
     Only the table's own raw columns are read. Use :func:`normalize_loans` when
     several tables must share keys.
     """
-    keyed = spread(add_loan_keys(tables.loan_extract(spark, data_dir)))
+    keyed = add_loan_keys(tables.loan_extract(spark, data_dir))
     return stage(table_from_raw(keyed, table), f"{root or new_run_dir(spark, 'table')}/{table.name}")
 
 
@@ -208,15 +213,10 @@ def partitioned_loans_write(spark: SparkSession, data_dir: str, output_path: str
     path = output_path or f"{new_run_dir(spark, 'partitioned_loans')}/loans"
     loans = loans_table(spark, data_dir).withColumn("issue_year", F.year("issue_d")) \
         .withColumn("issue_month", F.month("issue_d"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Rebalance on the partition columns: each task writes few files, and
-        # adaptive execution splits a hot month across several tasks.
-        loans.hint("rebalance", "issue_year", "issue_month").write.mode("overwrite") \
-            .partitionBy("issue_year", "issue_month").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalance on the partition columns: each task writes few files, and
+    # adaptive execution splits a hot month across several tasks.
+    loans.hint("rebalance", "issue_year", "issue_month").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("issue_year", "issue_month").parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy(F.col("issue_year").cast("int").alias("issue_year"),
                         F.col("issue_month").cast("int").alias("issue_month")).agg(
