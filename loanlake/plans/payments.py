@@ -198,7 +198,7 @@ def cohort_status_by_month(spark: SparkSession, data_dir: str, extract_month: st
     reports = status_reports(extract, feed, extract_month).join(loans.select("id"), "id", "left_semi")
     first_ts = parse_month_year(F.lit(extract_month))
     # The last month covered: the latest month the feed reports (one scalar).
-    last_ts = dedup_reports(feed).agg(F.max("as_of_month")).first()[0]
+    last_ts = feed.agg(F.max(parse_month_year("as_of"))).first()[0]
     first = month_index(first_ts)
     last = F.greatest(month_index(F.lit(last_ts).cast("timestamp_ntz")), first) if last_ts is not None else first
     w = Window.partitionBy("id").orderBy("as_of_month")

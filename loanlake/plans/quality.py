@@ -191,9 +191,15 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that occur more than once, identical in every column."""
+    """Raw rows that occur more than once, identical in every column.
+
+    Only a digest of each row is shuffled to find the candidates; whole rows are then compared among those.
+    """
     raw = tables.loan_extract(spark, data_dir)
-    return raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count().where(F.col("count") > 1) \
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns])
+    repeated = raw.select(digest.alias("_digest")).groupBy("_digest").count().where("count > 1").select("_digest")
+    candidates = raw.withColumn("_row", digest).join(repeated, F.col("_row") == F.col("_digest"), "left_semi")
+    return candidates.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count().where(F.col("count") > 1) \
         .select("id", "issue_d", "loan_amnt", "total_pymnt", F.col("count").alias("copies"))
 
 
@@ -205,13 +211,14 @@ DUPLICATE_RAW_ROWS_SQL = (
 def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan ids carried by two or more different rows, with the columns that differ.
 
-    Distinct rows are counted once (one shuffle on the whole row); only the
-    rare ids with several versions are then unpivoted to find which columns
-    differ, so the wide comparison never runs over the whole extract.
+    Ids that occur more than once are found from the id column alone. Only their
+    rows are compared as a whole, and only those with several versions are
+    unpivoted to find which columns differ.
     """
     raw = tables.loan_extract(spark, data_dir)
     others = [c for c in raw.columns if c != "id"]
-    versions = raw.where(F.col("id").isNotNull()).groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count()
+    repeated = raw.groupBy("id").count().where("id is not null and count > 1").select("id")
+    versions = raw.join(repeated, "id", "left_semi").groupBy(*[F.col(f"`{c}`") for c in raw.columns]).count()
     per_id = versions.groupBy("id").agg(F.sum("count").alias("rows"), F.count("*").alias("versions")) \
         .where(F.col("versions") >= 2)
     cells = to_long(versions.join(per_id.select("id"), "id", "left_semi"), others, keep=["id"])

@@ -9,6 +9,7 @@ from loanlake.session import table_path
 LOAN_EXTRACT = "loan_extract"
 PAYMENT_UPDATES = "payment_updates"
 CITY_DEMO = "city_demo"
+CHARGE_OFF_LEDGER = "charge_off_ledger"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,11 @@ def city_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CITY_DEMO)
 
 
+def charge_off_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings on charged-off loans: principal written off, recoveries and fees."""
+    return read_table(spark, data_dir, CHARGE_OFF_LEDGER)
+
+
 def flat_city_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """City demographics with the ``fields`` object turned into columns."""
     return city_demo(spark, data_dir).select("fields.*")
