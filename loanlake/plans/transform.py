@@ -18,8 +18,9 @@ from loanlake.operators import demographics as demo
 from loanlake.operators.loans import add_loan_keys, prepare_extract, table_from_prepared, table_from_raw
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
-from loanlake.sources.csv import write_csv_single
+from loanlake.sources.csv import read_csv_text, write_csv_single
 from loanlake.sources.files import replace_parquet, stage
+from loanlake.sources.json import flatten_fields, read_demo_records
 
 PREPARED = "_staging/prepared"
 
@@ -189,6 +190,27 @@ def run_transform(spark: SparkSession, data_dir: str, output_root: str | None =
     return run_transform_tables(tables.loan_extract(spark, data_dir), tables.flat_city_demo(spark, data_dir), root)
 
 
+def run_transform_files(spark: SparkSession, loans_csv: str, demographics_json: str,
+                        output_root: str | None = None) -> DataFrame:
+    """The whole transform from raw files: a header CSV extract and JSON documents with lists of records.
+
+    Returns one row per output with its ``row_count`` and ``filled_values``, the number of values in it
+    that are not NULL, generated keys left out.
+    """
+    root = output_root or new_run_dir(spark, "transform_files")
+    run_transform_tables(read_csv_text(spark, loans_csv),
+                         flatten_fields(read_demo_records(spark, demographics_json, multi_line=True)), root)
+    written = {t.name: spark.read.parquet(f"{root}/{t.name}") for t in S.LOAN_TABLES}
+    written[S.STATE_DEMO.name] = read_state_csv(spark, f"{root}/demographic/state_demo.csv")
+    out = None
+    for name, df in written.items():
+        filled = sum((F.count(c) for c in df.columns if c not in ("loan_id", "borrower_id")), F.lit(0))
+        row = df.agg(F.count("*").alias("row_count"), filled.cast("bigint").alias("filled_values")).select(
+            F.lit(name).alias("output_name"), "row_count", "filled_values")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def write_stage_overwrite(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the six loan tables under a root, replacing what is there, and read them back."""
     root = output_root or new_run_dir(spark, "stage_overwrite")

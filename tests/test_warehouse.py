@@ -81,3 +81,18 @@ def test_borrowers_sample_rows_are_real_rows(spark, odd_dir, database):
     table = spark.table(f"{database}.borrowers")
     for r in sample:
         assert table.where(F.col("borrower_id") == r["borrower_id"]).count() == 1
+
+
+def test_batches_append_with_keys_of_their_own(spark, odd_dir, work_dir):
+    name = "batches_" + work_dir.rsplit("-", 1)[-1].replace("_", "").lower()
+    rows = warehouse.load_tables_append(spark, odd_dir, name).collect()
+    last = {}
+    for r in rows:
+        assert r["rows_before"] == last.get(r["table_name"], 0)
+        assert r["rows_after"] == r["rows_before"] + r["rows_added"]
+        assert r["table_name"] == "state_demo" or r["distinct_keys"] == r["rows_after"]
+        last[r["table_name"]] = r["rows_after"]
+    assert last["loans"] == tables.loan_extract(spark, odd_dir).count()
+    assert sum(r["table_name"] == "state_demo" for r in rows) == 1
+    loans, payment = (spark.table(f"{name}.{t}").select("loan_id") for t in ("loans", "payment"))
+    assert loans.exceptAll(payment).isEmpty()
