@@ -3,14 +3,16 @@
 Strict patterns for email addresses, IP addresses, card and phone numbers always count. Wider patterns
 propose further spans (phone numbers without a country code, identity numbers, bank accounts, keys,
 assigned secrets), on which labelers vote: some look at the form, some at word lists, some at the
-context. Expectation-maximisation estimates how reliable each labeler is without any hand-made
-labels, and its verdicts train the classifier that decides about every proposed span.
+context. Expectation-maximisation over the votes on the whole corpus estimates how reliable each
+labeler is without any hand-made labels, and its verdicts train the classifier that decides about
+every proposed span.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,8 +27,6 @@ ship_with_jobs(__name__)
 BASE_KINDS = ("email", "ip", "card", "phone")
 MORE_KINDS = ("local_phone", "identity_number", "bank_account", "access_key", "secret")
 KINDS = BASE_KINDS + MORE_KINDS
-# The span model is fitted on proposals from about this many documents, chosen by a hash of their id.
-SAMPLE_DOCUMENTS = 20_000
 MIN_PROBABILITY = 0.5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -157,69 +157,74 @@ def _features(kinds: list[str], cast: np.ndarray) -> np.ndarray:
     return np.hstack([one_hot, cast == 1, cast == -1]).astype(float)
 
 
-def reliabilities(cast: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Posterior that each span is personal and the table P(vote | class) of each labeler.
+def reliabilities(cast: np.ndarray, spans: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Posterior that the spans of each case are personal and the table P(vote | class) of each labeler.
 
-    Starts from the majority and alternates between weighing labelers by their agreement with the
-    current posterior and weighing spans by the labelers. Pseudo-counts, which trust a vote three to
-    one, keep labelers with few votes near their start.
+    A case is one combination of votes, cast on so many ``spans``. Starts from the majority and
+    alternates between weighing labelers by their agreement with the current posterior and weighing
+    cases by the labelers. Pseudo-counts, which trust a vote three to one, keep labelers with few
+    votes near their start.
     """
     prior = np.array([[[3.0, 2.0, 1.0], [1.0, 2.0, 3.0]]] * cast.shape[1])
     seen = np.stack([cast == vote for vote in (-1, 0, 1)], 2).astype(float)
     personal = 1 / (1 + np.exp(-cast.sum(1).astype(float)))
     table = prior / prior.sum(2, keepdims=True)
     for _ in range(rounds):
-        both = np.stack([1 - personal, personal])
+        both = np.stack([1 - personal, personal]) * spans
         table = prior * 4 + np.einsum("cn,nlv->lcv", both, seen)
         table /= table.sum(2, keepdims=True)
-        share = (personal.sum() + 2) / (len(personal) + 4)
+        share = (both[1].sum() + 2) / (spans.sum() + 4)
         score = np.einsum("nlv,lcv->nc", seen, np.log(table)) + np.log([1 - share, share])
         personal = 1 / (1 + np.exp(np.clip(score[:, 0] - score[:, 1], -50, 50)))
     return personal, table
 
 
-def fit_span_model(kinds: list[str], cast: np.ndarray, steps: int = 400) -> np.ndarray:
-    """Logistic weights over kind and votes, trained on the estimated posteriors."""
+def fit_span_model(kinds: list[str], cast: np.ndarray, spans: np.ndarray, steps: int = 400) -> np.ndarray:
+    """Logistic weights over kind and votes, trained on the estimated posteriors of all ``spans``."""
     x = _features(kinds, cast)
-    # Without proposals in the sample the prior alone decides: the labelers' votes, weighed equally.
+    # Without any proposals the prior alone decides: the labelers' votes, weighed equally.
     start = np.concatenate([np.zeros(len(MORE_KINDS)), np.ones(len(LABELERS)), -np.ones(len(LABELERS))])
     if not len(x):
         return start
-    target, weights = reliabilities(cast)[0], start.copy()
+    target, weights = reliabilities(cast, spans)[0], start.copy()
     for _ in range(steps):
         error = 1 / (1 + np.exp(-x @ weights)) - target
-        weights -= 2.0 * (x.T @ error / len(x) + 1e-3 * (weights - start))
+        weights -= 2.0 * (x.T @ (error * spans) / spans.sum() + 1e-3 * (weights - start))
     return weights
 
 
-def _sampled_votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cast_votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows = [(kind, votes(text, kind, start, end)) for text in frame["text"] if text
-                for kind, start, end in proposals(text)]
-        yield pd.DataFrame(rows, columns=["kind", "votes"])
+        cases = Counter((kind, *votes(text, kind, start, end)) for text in frame["text"]
+                        for kind, start, end in proposals(text))
+        yield pd.DataFrame([(kind, cast, n) for (kind, *cast), n in cases.items()], columns=["kind", "votes", "spans"])
 
 
-def train(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Span model from a bounded sample of the documents."""
-    share = min(1.0, sample_documents / max(1, documents.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = documents.where(chosen).select("text").where("text is not null").mapInPandas(
-        _sampled_votes, "kind string, votes array<int>")
-    # One row per distinct case keeps what is sent to the driver small; repeats only add weight.
-    cases = sorted(rows.groupBy("kind", "votes").count().collect(), key=str)
-    kinds = [row["kind"] for row in cases for _ in range(min(row["count"], 1000))]
-    cast = np.array([row["votes"] for row in cases for _ in range(min(row["count"], 1000))], int)
-    return fit_span_model(kinds, cast.reshape(-1, len(LABELERS)))
+def train(documents: DataFrame) -> np.ndarray:
+    """Span model from the votes on every proposed span of all documents.
+
+    What reaches the driver is one count per kind and combination of votes: at most 1,215 rows,
+    however large the corpus is.
+    """
+    counted = documents.select("text").where("text is not null").mapInPandas(
+        _cast_votes, "kind string, votes array<int>, spans long")
+    cases = sorted(counted.groupBy("kind", "votes").agg(F.sum("spans").alias("spans")).collect())
+    cast = np.array([case["votes"] for case in cases], int).reshape(-1, len(LABELERS))
+    return fit_span_model([case["kind"] for case in cases], cast, np.array([case["spans"] for case in cases], float))
 
 
 def find(text: str, weights: np.ndarray) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Strict spans, and the further ones that the model accepts and no strict span overlaps."""
-    base, more = base_spans(text), []
-    for kind, start, end in proposals(text):
-        if all(end <= s or start >= e for _, s, e in base + more):
+    base, more, further = base_spans(text), [], proposals(text)
+    taken = bytearray(len(text) if further else 0)
+    for _, start, end in base if further else []:
+        taken[start:end] = b"\1" * (end - start)
+    for kind, start, end in further:
+        if 1 not in taken[start:end]:
             score = _features([kind], np.array([votes(text, kind, start, end)])) @ weights
             if 1 / (1 + np.exp(-score[0])) >= MIN_PROBABILITY:
                 more.append((kind, start, end))
+                taken[start:end] = b"\1" * (end - start)
     return base, more
 
 
