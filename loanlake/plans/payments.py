@@ -22,7 +22,7 @@ from loanlake.functions.parsing import is_bad_status, month_index, parse_month_y
 from loanlake.operators.loans import typed_value
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
-from loanlake.sources.files import stage
+from loanlake.sources.files import complete_set, current_set, new_set, stage
 
 PAYMENT_COLUMNS = [c.name for c in S.PAYMENT.value_columns]
 # Month the extract describes; its rows count as that month's status reports.
@@ -139,10 +139,32 @@ def history_intervals(reports: DataFrame) -> DataFrame:
         .withColumn("is_current", F.col("valid_to").isNull())
 
 
-def status_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per period in which a loan kept the same status."""
+def keep_history(intervals: DataFrame, root: str) -> DataFrame:
+    """Make ``intervals`` the status history stored under ``root`` and return the stored rows.
+
+    The manifest holds a row count and an order-free checksum. When both still match, nothing is written.
+    """
+    spark = intervals.sparkSession
+    summary = [F.count("*").alias("periods"),
+               F.sum(F.xxhash64(*intervals.columns).cast("decimal(38,0)")).alias("checksum")]
+    try:
+        folder = current_set(spark, root)
+    except FileNotFoundError:
+        folder = None
+    if folder is None or spark.read.parquet(f"{folder}/manifest").first() != intervals.agg(*summary).first():
+        folder = new_set(spark, root)
+        stored = stage(intervals, f"{folder}/history")
+        complete_set(stored.agg(*summary), folder)
+    return spark.read.parquet(f"{folder}/history")
+
+
+def status_history_intervals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per period in which a loan kept the same status, from the history table kept under ``root``.
+
+    A rerun over the same reports leaves the stored table as it is.
+    """
     reports = status_reports(tables.loan_extract(spark, data_dir), tables.payment_updates(spark, data_dir))
-    return history_intervals(reports)
+    return keep_history(history_intervals(reports), root or new_run_dir(spark, "status_history"))
 
 
 def transitions(reports: DataFrame) -> DataFrame:

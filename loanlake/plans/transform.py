@@ -19,7 +19,7 @@ from loanlake.operators.loans import add_loan_keys, prepare_extract, table_from_
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
 from loanlake.sources.csv import read_csv_text, write_csv_single
-from loanlake.sources.files import replace_parquet, stage
+from loanlake.sources.files import complete_set, current_set, new_set, replace_parquet, stage
 from loanlake.sources.json import flatten_fields, read_demo_records
 
 PREPARED = "_staging/prepared"
@@ -96,12 +96,17 @@ def write_loan_tables(prepared: DataFrame, root: str) -> list[str]:
     return [t.name for t in S.LOAN_TABLES]
 
 
+def _split(raw: DataFrame, folder: str) -> DataFrame:
+    return table_counts(raw.sparkSession, folder, write_loan_tables(stage_prepared(raw, folder), folder))
+
+
 def normalize_raw(raw: DataFrame, root: str) -> DataFrame:
-    """Split ``raw`` into the six loan tables under ``root``; one row per table with its count."""
-    spark = raw.sparkSession
-    prepared = stage_prepared(raw, root)
-    names = write_loan_tables(prepared, root)
-    return table_counts(spark, root, names)
+    """Split ``raw`` into a new set of the six loan tables under ``root``; one row per table with its count.
+
+    ``current_set`` finds the tables. They replace the earlier set together, once all are written.
+    """
+    folder = new_set(raw.sparkSession, root)
+    return complete_set(_split(raw, folder), folder)
 
 
 def normalize_loans(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -115,15 +120,15 @@ def normalize_loans_rerun(spark: SparkSession, data_dir: str, output_root: str |
     """Run the split, stop it part-way, then run it again to completion.
 
     The first attempt is cut short after ``stop_after`` tables (as a lost job
-    would be). Each table is written in overwrite mode and its files become
-    visible only when its write job commits, so the rerun replaces whatever
-    the stopped run left and ends with exactly one full copy of each table.
+    would be). It never gets a manifest, so readers pass over what it left, and
+    the rerun ends with exactly one current copy of each table.
     """
     root = output_root or new_run_dir(spark, "normalize_rerun")
     raw = tables.loan_extract(spark, data_dir)
-    prepared = stage_prepared(raw, root)
+    stopped = new_set(spark, root)
+    prepared = stage_prepared(raw, stopped)
     for table in S.LOAN_TABLES[:stop_after]:
-        replace_parquet(table_from_prepared(prepared, table), f"{root}/{table.name}")
+        replace_parquet(table_from_prepared(prepared, table), f"{stopped}/{table.name}")
     return normalize_raw(raw, root)
 
 
@@ -174,14 +179,15 @@ def export_state_demo_csv(spark: SparkSession, data_dir: str, output_path: str |
 
 
 def run_transform_tables(loan_raw: DataFrame, flat_demo: DataFrame, output_root: str) -> DataFrame:
-    """Run the loan split, then the state roll-up; one row per output with its row count."""
+    """Run the loan split, then the state roll-up, as one new set; one row per output with its row count."""
     spark = loan_raw.sparkSession
-    counts = normalize_raw(loan_raw, output_root).withColumnRenamed("table_name", "output_name")
-    csv_path = f"{output_root}/demographic/state_demo.csv"
+    folder = new_set(spark, output_root)
+    counts = _split(loan_raw, folder).withColumnRenamed("table_name", "output_name")
+    csv_path = f"{folder}/demographic/state_demo.csv"
     export_state_csv(demo.state_demographics(flat_demo), csv_path)
     state_rows = spark.read.option("header", True).option("escape", '"').csv(csv_path).groupBy().count() \
         .select(F.lit("state_demo").alias("output_name"), F.col("count").alias("row_count"))
-    return counts.unionByName(state_rows)
+    return complete_set(counts.unionByName(state_rows), folder)
 
 
 def run_transform(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -200,8 +206,9 @@ def run_transform_files(spark: SparkSession, loans_csv: str, demographics_json:
     root = output_root or new_run_dir(spark, "transform_files")
     run_transform_tables(read_csv_text(spark, loans_csv),
                          flatten_fields(read_demo_records(spark, demographics_json, multi_line=True)), root)
-    written = {t.name: spark.read.parquet(f"{root}/{t.name}") for t in S.LOAN_TABLES}
-    written[S.STATE_DEMO.name] = read_state_csv(spark, f"{root}/demographic/state_demo.csv")
+    folder = current_set(spark, root)
+    written = {t.name: spark.read.parquet(f"{folder}/{t.name}") for t in S.LOAN_TABLES}
+    written[S.STATE_DEMO.name] = read_state_csv(spark, f"{folder}/demographic/state_demo.csv")
     out = None
     for name, df in written.items():
         filled = sum((F.count(c) for c in df.columns if c not in ("loan_id", "borrower_id")), F.lit(0))
@@ -212,12 +219,13 @@ def run_transform_files(spark: SparkSession, loans_csv: str, demographics_json:
 
 
 def write_stage_overwrite(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write the six loan tables under a root, replacing what is there, and read them back."""
+    """Write the six loan tables under a root in place of the current ones and read them back."""
     root = output_root or new_run_dir(spark, "stage_overwrite")
     normalize_raw(tables.loan_extract(spark, data_dir), root)
-    parts = [spark.read.parquet(f"{root}/{t.name}").groupBy().count().select(
+    folder = current_set(spark, root)
+    parts = [spark.read.parquet(f"{folder}/{t.name}").groupBy().count().select(
         F.lit(t.name).alias("table_name"), F.col("count").alias("row_count"),
-        F.lit(len(spark.read.parquet(f"{root}/{t.name}").columns)).alias("column_count"))
+        F.lit(len(spark.read.parquet(f"{folder}/{t.name}").columns)).alias("column_count"))
         for t in S.LOAN_TABLES]
     out = parts[0]
     for p in parts[1:]:

@@ -5,10 +5,16 @@ their files in a hidden temporary folder and the job commit moves them into
 place, so a stopped write never leaves half-written files among the visible
 ones, and running the job again replaces whatever an earlier or stopped run
 left. The library never deletes paths itself.
+
+Tables that belong together are written as a set: each run fills a folder of
+its own and writes a manifest last. Readers follow the newest manifest, so they
+see either the whole old set or the whole new one, wherever a write stops.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,6 +51,30 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     return path
 
 
+def new_set(spark: SparkSession, root: str) -> str:
+    """Folder for the next set of tables under ``root``; readers ignore it until its manifest is written."""
+    numbers = [int(name[1:11]) for name in _sets(spark, root)]
+    return f"{root.rstrip('/')}/v{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _sets(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in list_children(spark, root) if name[:1] == "v" and name[1:11].isdigit() and name[11:12] == "-"]
+
+
+def complete_set(summary: DataFrame, folder: str) -> DataFrame:
+    """Write ``summary`` as the manifest of the set in ``folder``, which makes the set the current one."""
+    return stage(summary, f"{folder}/manifest")
+
+
+def current_set(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete set of tables under ``root``."""
+    for name in reversed(_sets(spark, root)):
+        folder = f"{root.rstrip('/')}/{name}"
+        if is_committed(spark, f"{folder}/manifest"):
+            return folder
+    raise FileNotFoundError(f"no complete set of tables under {root}")
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and return the rows read back.
 

@@ -7,6 +7,7 @@ import sys
 
 from loanlake.plans import transform
 from loanlake.sources import tables
+from loanlake.sources.files import current_set
 
 
 def test_transform_command(sf_dir, work_dir):
@@ -28,5 +29,5 @@ def test_transform_from_raw_files_equals_the_parquet_input(spark, odd_dir, work_
     counts = transform.run_transform(spark, odd_dir, f"{work_dir}/b").collect()
     assert {r["output_name"]: r["row_count"] for r in from_files} == {r["output_name"]: r["row_count"] for r in counts}
     for name in ("loans", "borrowers", "payment", "hardship"):
-        a, b = (spark.read.parquet(f"{work_dir}/{side}/{name}").drop("loan_id", "borrower_id") for side in "ab")
+        a, b = (spark.read.parquet(f"{current_set(spark, f'{work_dir}/{side}')}/{name}").drop("loan_id", "borrower_id") for side in "ab")
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

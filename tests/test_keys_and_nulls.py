@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanlake import schema as S
 from loanlake.plans import models, portfolio, quality, sketches, transform, warehouse
 from loanlake.sources import tables
+from loanlake.sources.files import current_set
 
 
 def _number(text):
@@ -64,14 +65,15 @@ def test_good_rows_reach_the_split(spark, odd_dir, work_dir):
     assert bad.count() > 0
     accepted = quality.accepted_rows(spark, work_dir).count()
     assert 0 < accepted < tables.loan_extract(spark, odd_dir).count()
-    assert spark.read.parquet(f"{work_dir}/tables/loans").count() == accepted
+    assert spark.read.parquet(f"{current_set(spark, f'{work_dir}/tables')}/loans").count() == accepted
 
 
 def test_staged_null_keys_stop_the_load(spark, odd_dir, work_dir):
     transform.run_transform(spark, odd_dir, work_dir).collect()
     assert all(r.passes for r in warehouse.validate_staged(spark, work_dir).collect())
-    loans = spark.read.parquet(f"{work_dir}/loans").withColumn("loan_id", F.lit(None).cast("bigint"))
-    loans.limit(3).write.mode("append").parquet(f"{work_dir}/loans")
+    staged = f"{current_set(spark, work_dir)}/loans"
+    loans = spark.read.parquet(staged).withColumn("loan_id", F.lit(None).cast("bigint"))
+    loans.limit(3).write.mode("append").parquet(staged)
     failed = [r for r in warehouse.validate_staged(spark, work_dir).collect() if not r.passes]
     assert [(r.table_name, r.null_rows) for r in failed] == [("loans", 3)]
 

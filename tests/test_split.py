@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.operators.loans import add_loan_keys, conform, prepare_extract, table_from_prepared
-from loanlake.plans import transform
+from loanlake.plans import payments, transform
 from loanlake.sources import tables
-from loanlake.sources.files import stage
+from loanlake.sources.files import current_set, list_children, stage
 
 
 def test_registry_matches_extract(spark, odd_dir):
@@ -45,15 +46,16 @@ def test_tables_from_one_staged_copy(spark, odd_dir, work_dir):
         assert counts[name] == n
     assert counts["bad_debt_settlement"] == raw.where(F.col("debt_settlement_flag") == "Y").count()
     assert counts["hardship"] == raw.where(F.col("hardship_flag") == "Y").count()
+    written = current_set(spark, work_dir)
     for table in S.LOAN_TABLES:
-        back = spark.read.parquet(f"{work_dir}/{table.name}")
+        back = spark.read.parquet(f"{written}/{table.name}")
         assert [(f.name, f.dataType.simpleString()) for f in back.schema.fields] == \
             [(c.name, c.type_name) for c in table.columns]
-    loans = spark.read.parquet(f"{work_dir}/loans")
+    loans = spark.read.parquet(f"{written}/loans")
     # Flagged tables have no orphans and keys agree across tables.
     for name in ("payment", "bad_debt_settlement", "hardship"):
-        assert spark.read.parquet(f"{work_dir}/{name}").join(loans, "loan_id", "left_anti").count() == 0
-    borrowers = spark.read.parquet(f"{work_dir}/borrowers").select(F.col("borrower_id").alias("b_id"))
+        assert spark.read.parquet(f"{written}/{name}").join(loans, "loan_id", "left_anti").count() == 0
+    borrowers = spark.read.parquet(f"{written}/borrowers").select(F.col("borrower_id").alias("b_id"))
     joined = loans.join(borrowers, loans["loan_id"] == borrowers["b_id"])
     assert joined.count() == n
 
@@ -80,7 +82,7 @@ def test_flag_must_be_exact_y(spark):
 def test_no_flagged_rows_gives_empty_table_with_schema(spark, odd_dir, work_dir):
     raw = tables.loan_extract(spark, odd_dir).where(F.lit(False))
     transform.normalize_raw(raw, work_dir).collect()
-    back = spark.read.parquet(f"{work_dir}/hardship")
+    back = spark.read.parquet(f"{current_set(spark, work_dir)}/hardship")
     assert back.count() == 0 and back.columns == S.HARDSHIP.column_names
 
 
@@ -96,9 +98,9 @@ def test_rerun_leaves_one_full_copy(spark, odd_dir, work_dir):
              transform.normalize_loans_rerun(spark, odd_dir, f"{work_dir}/b", stop_after=2).collect()}
     assert rerun == clean
     # Contents equal a clean run up to the generated keys.
+    folders = [current_set(spark, f"{work_dir}/{side}") for side in "ab"]
     for table in S.LOAN_TABLES:
-        a = spark.read.parquet(f"{work_dir}/a/{table.name}").drop("loan_id", "borrower_id")
-        b = spark.read.parquet(f"{work_dir}/b/{table.name}").drop("loan_id", "borrower_id")
+        a, b = (spark.read.parquet(f"{folder}/{table.name}").drop("loan_id", "borrower_id") for folder in folders)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -111,6 +113,44 @@ def test_overwrite_replaces_larger_output(spark, odd_dir, sf_dir, work_dir):
     assert small["credit_history"] == (n, 81)
 
 
+def test_failed_write_leaves_the_whole_old_set(spark, odd_dir, work_dir, monkeypatch):
+    raw = tables.loan_extract(spark, odd_dir)
+    half = raw.where(F.xxhash64("id") % 2 == 0)
+    transform.normalize_raw(raw, work_dir)
+    before = current_set(spark, work_dir)
+
+    write = transform.replace_parquet
+
+    def fail_within_payment(df, path):
+        if path.endswith("/payment"):
+            df = df.withColumn("loan_id", F.when(F.col("loan_id") % 50 == 49, F.raise_error(F.lit("lost"))).otherwise(
+                F.col("loan_id")))
+        return write(df, path)
+
+    monkeypatch.setattr(transform, "replace_parquet", fail_within_payment)
+    with pytest.raises(Exception, match="lost"):
+        transform.normalize_raw(half, work_dir)
+    assert current_set(spark, work_dir) == before
+    loans = spark.read.parquet(f"{before}/loans")
+    assert loans.count() == raw.count() == spark.read.parquet(f"{before}/payment").join(loans, "loan_id").count()
+
+    monkeypatch.undo()
+    transform.normalize_raw(half, work_dir)
+    after = current_set(spark, work_dir)
+    assert after != before
+    assert {spark.read.parquet(f"{after}/{name}").count() for name in ("loans", "borrowers", "payment")} == {half.count()}
+
+
+def test_status_history_is_kept_and_only_replaced_by_changes(spark, odd_dir, work_dir):
+    first = payments.status_history_intervals(spark, odd_dir, work_dir)
+    again = payments.status_history_intervals(spark, odd_dir, work_dir)
+    assert len(list_children(spark, work_dir)) == 1
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+    fewer = first.where("is_current")
+    assert payments.keep_history(fewer, work_dir).count() == fewer.count()
+    assert len(list_children(spark, work_dir)) == 2
+
+
 def test_partitioned_write(spark, odd_dir, work_dir):
     out = transform.partitioned_loans_write(spark, odd_dir, f"{work_dir}/loans").collect()
     raw = tables.loan_extract(spark, odd_dir)
