@@ -137,17 +137,24 @@ def _exact_percentiles(values: DataFrame, keys: list[str], probs: list[str]) ->
     """Exact percentiles by position: for probability p of n sorted values, the value at
     1-based position ceil(p * n).
 
-    Values are first counted per distinct value (partial aggregation), and a
-    running count over the sorted distinct values of each group locates every
-    position, so no group's raw values are ever collected in one place.
+    Values are counted per range of 1,000 first. Running counts over the ranges
+    show which of them hold a wanted position, and only the distinct values in
+    those are sorted, so no task sorts all values of a group.
     """
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("c"))
-    ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = counts.withColumn("cum", F.sum("c").over(ordered)).withColumn("n", F.sum("c").over(whole))
-    return cum.groupBy(*keys).agg(*[
-        F.min(F.when(F.col("cum") >= F.expr(f"ceil(CAST({p} AS DECIMAL(10, 6)) * n)"), F.col("value")))
-        .alias("p" + p.split(".")[1].ljust(2, "0")) for p in probs])
+    places = {p: F.expr(f"ceil(CAST({p} AS DECIMAL(10, 6)) * n)") for p in probs}
+    counts = values.groupBy(*keys, F.floor(F.col("value") / 1000).alias("range"), "value").agg(F.count("*").alias("c"))
+    so_far = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy(*keys, "range").agg(F.sum("c").alias("in_range")).select(
+        *keys, "range", (F.sum("in_range").over(so_far) - F.col("in_range")).alias("below"), "in_range",
+        F.sum("in_range").over(Window.partitionBy(*keys)).alias("n"))
+    holds_one = F.lit(False)
+    for place in places.values():
+        holds_one = holds_one | ((place > F.col("below")) & (place <= F.col("below") + F.col("in_range")))
+    wanted = _null_safe_join(counts, ranges.where(holds_one), [*keys, "range"]).where(F.col("n").isNotNull())
+    within = Window.partitionBy(*keys, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return wanted.withColumn("cum", F.col("below") + F.sum("c").over(within)).groupBy(*keys).agg(*[
+        F.min(F.when(F.col("cum") >= place, F.col("value"))).alias("p" + p.split(".")[1].ljust(2, "0"))
+        for p, place in places.items()])
 
 
 def loan_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from loanlake.functions.parsing import parse_month_year, to_bigint, to_double
 from loanlake.operators.upsert import ORDER_COLUMN, current_rows, merge_snapshot
+from loanlake.sources.files import path_exists
 from loanlake.plans.payments import PAYMENT_COLUMNS, _typed_payment_columns, late_reports
 
 FEED_SCHEMA = T.StructType(
@@ -181,16 +182,22 @@ def stream_arrival_windows(spark: SparkSession, source: str, work: str, lateness
     """Reports per daily arrival window, with a watermark that drops reports too far behind.
 
     Windows are appended to a Parquet sink once the watermark passes their
-    end; the final windows within ``lateness`` of the newest report stay open
-    until later reports arrive.
+    end. Those within ``lateness`` of the newest report can still grow: their
+    counts so far come from the stream's state, marked ``is_open``.
     """
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     counts = stream.withWatermark("received_at", lateness).groupBy(F.window("received_at", window)).agg(
         F.count("*").alias("reports"))
     out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                         "reports")
+    checkpoint = f"{work}/_checkpoints/arrival_windows"
     writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/arrival_windows") \
-        .option("checkpointLocation", f"{work}/_checkpoints/arrival_windows")
+        .option("checkpointLocation", checkpoint)
     _run(writer)
-    return spark.read.schema("window_start timestamp, window_end timestamp, reports bigint") \
-        .parquet(f"{work}/arrival_windows")
+    closed = spark.read.schema("window_start timestamp, window_end timestamp, reports bigint") \
+        .parquet(f"{work}/arrival_windows").withColumn("is_open", F.lit(False))
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return closed
+    waiting = spark.read.format("statestore").load(checkpoint).select(
+        "key.window.start", "key.window.end", F.col("value.count").alias("reports"), F.lit(True).alias("is_open"))
+    return closed.union(waiting)

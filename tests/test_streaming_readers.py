@@ -81,11 +81,21 @@ def test_arrival_windows_count_each_report_once(spark, odd_dir, feed_parts, work
     _land(df, folder, parts)
     got = feed.stream_arrival_windows(spark, folder, f"{work_dir}/out", lateness="400 days",
                                       max_files_per_trigger=1)
-    # Windows already closed by the watermark hold exactly the reports that arrived in them.
+    # Nothing is late by 400 days, so closed and open windows together hold every report.
     exact = {r["d"]: r["count"] for r in payments.tables.payment_updates(spark, odd_dir)
              .groupBy(F.date_trunc("day", "received_at").alias("d")).count().collect()}
-    for r in got.collect():
-        assert exact[r["window_start"]] == r["reports"]
+    assert {r["window_start"]: r["reports"] for r in got.collect()} == exact
+
+
+def test_arrival_windows_drop_reports_behind_the_watermark(spark, work_dir):
+    for i, days in enumerate([("2020-01-10", "2020-01-11"), ("2020-02-01",), ("2020-01-10", "2020-01-31")]):
+        rows = spark.createDataFrame([(day,) for day in days], "day string").select(*[
+            F.to_timestamp("day").alias(f.name) if f.name == "received_at" else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in feed.FEED_SCHEMA])
+        rows.coalesce(1).write.parquet(f"{work_dir}/feed/arrived={i}")
+        got = feed.stream_arrival_windows(spark, f"{work_dir}/feed/*", f"{work_dir}/out", lateness="3 days")
+    counts = {str(r["window_start"])[:10]: (r["reports"], r["is_open"]) for r in got.collect()}
+    assert counts == {"2020-01-10": (1, False), "2020-01-11": (1, False), "2020-01-31": (1, True), "2020-02-01": (1, True)}
 
 
 def test_csv_keeps_quotes_commas_and_line_breaks(spark, work_dir):
