@@ -59,6 +59,12 @@ def latest_rows(batch: DataFrame) -> DataFrame:
         *_typed_payment_columns(), "received_at")
 
 
+def _merged(spark: SparkSession, path: str, rows_of) -> DataFrame:
+    """What the stream has merged so far; no rows while no report has arrived."""
+    rows = current_rows(spark, path)
+    return rows_of(spark.createDataFrame([], FEED_SCHEMA)) if rows is None else rows
+
+
 def merge_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str, rows_of, key: list[str],
                  max_files_per_trigger: int | None = None):
     """Stream the feed into a keyed snapshot table, one merge per micro-batch.
@@ -159,7 +165,7 @@ def stream_latest_status(spark: SparkSession, source: str, work: str, max_files_
     """
     merge_stream(spark, source, f"{work}/latest_status", f"{work}/_checkpoints/latest_status", latest_rows,
                  ["id"], max_files_per_trigger)
-    return current_rows(spark, f"{work}/latest_status").select(
+    return _merged(spark, f"{work}/latest_status", latest_rows).select(
         "id", "as_of_month", *PAYMENT_COLUMNS, "received_at")
 
 
@@ -174,7 +180,7 @@ def stream_late_report_alerts(spark: SparkSession, source: str, work: str, max_f
     key = ["id", "as_of", "loan_status", "received_at"]
     merge_stream(spark, source, f"{work}/late_alerts", f"{work}/_checkpoints/late_alerts", alert_rows, key,
                  max_files_per_trigger)
-    return current_rows(spark, f"{work}/late_alerts").select(*key, "days_late")
+    return _merged(spark, f"{work}/late_alerts", alert_rows).select(*key, "days_late")
 
 
 def stream_arrival_windows(spark: SparkSession, source: str, work: str, lateness: str = "3 days",

@@ -87,6 +87,12 @@ def test_arrival_windows_count_each_report_once(spark, odd_dir, feed_parts, work
     assert {r["window_start"]: r["reports"] for r in got.collect()} == exact
 
 
+def test_streams_over_an_empty_feed_return_no_rows(spark, work_dir):
+    os.mkdir(f"{work_dir}/feed")
+    for job in (feed.stream_latest_status, feed.stream_late_report_alerts, feed.stream_arrival_windows):
+        assert job(spark, f"{work_dir}/feed", f"{work_dir}/out").isEmpty()
+
+
 def test_arrival_windows_drop_reports_behind_the_watermark(spark, work_dir):
     for i, days in enumerate([("2020-01-10", "2020-01-11"), ("2020-02-01",), ("2020-01-10", "2020-01-31")]):
         rows = spark.createDataFrame([(day,) for day in days], "day string").select(*[
