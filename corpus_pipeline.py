@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from loanlake.llm import decontamination, line_quality, near_duplicates, personal_data, source_mixing
 from loanlake.llm.common import read, stage
 
+# Training gains nothing from a text whose wording is mostly another's, so copies count as such from this percentage on.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict row is present."""
@@ -26,7 +29,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    return _only(docs, near_duplicates.near_duplicates(docs, NEAR_DUPLICATE_PERCENT).where("kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

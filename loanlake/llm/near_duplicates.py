@@ -8,6 +8,7 @@ an exact count on the full shingle sets links them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +20,11 @@ from loanlake.llm.common import let, lookup, lower_ascii, read, ship_with_jobs,
 from loanlake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-BANDS = 28
-ROWS = 6
+# Coordinates that a signature may have, and the share of links at the limit that its bands may overlook.
+SIGNATURE_SIZE = 170
+OVERLOOKED = 2e-6
 PROFILE_BITS = 512
-# Two documents are linked when they share at least this percentage of all their shingles.
+# Unless told otherwise, two documents are linked when they share at least this percentage of all their shingles.
 MIN_PERCENT = 85
 _CHUNK = 1 << 16
 
@@ -43,6 +45,20 @@ def shingles(text: Column) -> Column:
     return F.sort_array(F.array_distinct(let(split_words(lower_ascii(text)), of)))
 
 
+def banding(min_percent: int) -> tuple[int, int]:
+    """Number of bands and coordinates per band for links from ``min_percent`` on.
+
+    Longer bands bring fewer false candidates together but need more bands to find the true ones, so
+    the bands are as long as the size of the signature allows.
+    """
+    share = min(min_percent, 99) / 100
+    for rows in range(10, 0, -1):
+        bands = math.ceil(math.log(OVERLOOKED) / math.log1p(-share ** rows))
+        if bands * rows <= SIGNATURE_SIZE:
+            break
+    return bands, rows
+
+
 def _scatter(x: np.ndarray) -> np.ndarray:
     """The first permutation: places of the shingles on a circle of 2^32 positions."""
     x = x.copy()
@@ -77,32 +93,32 @@ def _lists(values: np.ndarray, size: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, size, dtype=np.int32)), pa.array(values))
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     """Replace the shingle lists by one 64-bit key per band and the profile."""
-    weights = (np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
+    weights = (np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
     for batch in batches:
         lists = batch.column("shingles")
         ends = lists.offsets.to_numpy().astype(np.int64)
         values = lists.values.to_numpy().view(np.uint64)
-        keys = np.empty((len(lists), BANDS), np.uint64)
+        keys = np.empty((len(lists), bands), np.uint64)
         parity = [np.zeros(0, np.int64)]
         first = 0
         while first < len(lists):
             # Whole texts up to the chunk size, so that the work stays in the processor's cache.
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + _CHUNK, "right")) - 1)
-            rows = signatures(_scatter(values[ends[first]:ends[last]]), ends[first:last] - ends[first], BANDS * ROWS)
-            mixed = rows.reshape(-1, BANDS, ROWS).astype(np.uint64) * weights
+            signed = signatures(_scatter(values[ends[first]:ends[last]]), ends[first:last] - ends[first], bands * rows)
+            mixed = signed.reshape(-1, bands, rows).astype(np.uint64) * weights
             mixed ^= mixed >> np.uint64(29)
             keys[first:last] = (mixed * weights[::-1]).sum(axis=2, dtype=np.uint64)
             parity.append(profiles(values[ends[first]:ends[last]], ends[first:last] - ends[first]))
             first = last
-        made = [_lists(keys.reshape(-1).view(np.int64), BANDS), _lists(np.concatenate(parity), PROFILE_BITS // 64)]
+        made = [_lists(keys.reshape(-1).view(np.int64), bands), _lists(np.concatenate(parity), PROFILE_BITS // 64)]
         kept = ["doc_id", "n_shingles", "content", "content_check"]
         yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *made],
                                          names=[*kept, "bands", "profile"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough."""
     pairs = stage(pairs, "near-duplicate-pairs")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicate-candidates")
@@ -112,12 +128,12 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return stage(both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-                 .where(100 * F.col("shared") >= MIN_PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b"),
+                 .where(100 * F.col("shared") >= min_percent * (F.col("sizes") - F.col("shared"))).select("a", "b"),
                  "near-duplicate-links")
 
 
-def _alike_in_size(n: str, m: str) -> Column:
-    return 100 * F.least(n, m) >= MIN_PERCENT * F.greatest(n, m)
+def _alike_in_size(n: str, m: str, min_percent: int) -> Column:
+    return 100 * F.least(n, m) >= min_percent * F.greatest(n, m)
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
@@ -141,22 +157,22 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _may_link(profile: str, other: str, n: str, m: str) -> Column:
+def _may_link(profile: str, other: str, n: str, m: str, min_percent: int) -> Column:
     """False when two texts surely share too little.
 
     A profile holds one parity bit per part of the shingle space. Each differing bit stands for at
     least one shingle that only one of the texts has, so the bits never rule out a true link.
     """
     apart = sum((F.bit_count(F.col(profile)[i].bitwiseXOR(F.col(other)[i])) for i in range(PROFILE_BITS // 64)), F.lit(0))
-    return (100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * (F.col(n) + F.col(m))
+    return (100 + min_percent) * apart <= (100 - min_percent) * (F.col(n) + F.col(m))
 
 
-def _groups(texts: DataFrame, documents: DataFrame) -> DataFrame:
+def _groups(texts: DataFrame, documents: DataFrame, min_percent: int) -> DataFrame:
     """``node`` and ``component`` of the texts that are linked with any other."""
     buckets = _buckets(texts)
-    first = stage(buckets.where((F.col("id") != F.col("leader")) & _alike_in_size("n_shingles", "leader_shingles"))
+    first = stage(buckets.where((F.col("id") != F.col("leader")) & _alike_in_size("n_shingles", "leader_shingles", min_percent))
                   .select(*_pair("id", "leader")).distinct(), "near-duplicate-pairs")
-    links = _verified(first, documents)
+    links = _verified(first, documents, min_percent)
     groups = connected_components(links)
 
     placed = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -166,15 +182,15 @@ def _groups(texts: DataFrame, documents: DataFrame) -> DataFrame:
     placed = placed.join(texts.select(F.col("doc_id").alias("id"), "profile"), "id")
     other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component", "profile")))
     open_pairs = (placed.join(other, "bucket")
-                  .where((F.col("component") < F.col("component_2")) & _alike_in_size("n_shingles", "n_shingles_2")
-                         & _may_link("profile", "profile_2", "n_shingles", "n_shingles_2"))
+                  .where((F.col("component") < F.col("component_2")) & _alike_in_size("n_shingles", "n_shingles_2", min_percent)
+                         & _may_link("profile", "profile_2", "n_shingles", "n_shingles_2", min_percent))
                   .select(*_pair("id", "id_2")).distinct().join(first, ["a", "b"], "left_anti"))
-    more = _verified(open_pairs, documents)
+    more = _verified(open_pairs, documents, min_percent)
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group whole texts that share at least 85 percent of their shingles: one row per document.
+def near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Group whole texts that share at least ``min_percent`` of their shingles: one row per document.
 
     ``n_shingles``: size of the document's shingle set; ``component_id``: smallest ``doc_id`` reachable
     over links; ``kept``: true for that document. NULL and blank texts have no shingles and stay alone.
@@ -185,16 +201,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     costs one comparison per member and band, and no link that would join two groups is left out.
     """
     texts = documents.select("doc_id", "text")
+    bands, rows = banding(min_percent)
     sets = texts.select("doc_id", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).select(
         "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.xxhash64("shingles").alias("content"),
         F.xxhash64(F.lit(1), "shingles").alias("content_check"), "shingles")
     signed = stage(sets.mapInArrow(
-        _band_keys, "doc_id long, n_shingles long, content long, content_check long, bands array<long>, "
+        lambda batches: _band_keys(batches, bands, rows), "doc_id long, n_shingles long, content long, content_check long, bands array<long>, "
         "profile array<long>"), "near-duplicate-signatures")
     same = ["content", "content_check", "n_shingles"]
     firsts = stage(signed.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
                    "near-duplicate-contents")
-    groups = _groups(signed.join(firsts, F.col("doc_id") == F.col("first_id"), "left_semi"), texts)
+    groups = _groups(signed.join(firsts, F.col("doc_id") == F.col("first_id"), "left_semi"), texts, min_percent)
     # Contents that stand alone are their own group, so only the others need to be looked up.
     placed = firsts.join(groups, F.col("first_id") == F.col("node"), "left").where("copies > 1 or node is not null").select(
         *same, F.coalesce("component", "first_id").alias("component"))

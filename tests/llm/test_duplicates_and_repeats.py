@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+import corpus_pipeline
 from loanlake.llm import near_duplicates, repeated_bytes
 from loanlake.llm.components import connected_components
 
@@ -27,7 +30,8 @@ def _near_copies():
     return texts + [" ".join(rng.choice(words) for _ in range(60)) for _ in range(20)]
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_match_all_pairs(spark, percent):
     texts = _near_copies()
     sets = []
     for text in texts:
@@ -36,16 +40,26 @@ def test_groups_match_all_pairs(spark):
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    got = near_duplicates.near_duplicates(_documents(spark, texts)).collect()
+    got = near_duplicates.near_duplicates(_documents(spark, texts), percent).collect()
     assert len(got) == len(texts)
     for row in got:
         assert (row.n_shingles, row.component_id, row.kept) == (
             len(sets[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
 
 
+def test_training_set_has_one_of_two_texts_that_share_80_percent(spark):
+    words = [f"w{i}" for i in range(150)]
+    # 146 shingles each; three changed words leave 131 in common, 81 percent of all 161.
+    copy = [f"other{i}" if i in (20, 70, 120) else word for i, word in enumerate(words)]
+    # One word more, and 126 of 166 are 76 percent.
+    further = [f"new{i}" if i in (10, 50, 90, 130) else word for i, word in enumerate(words)]
+    documents = _documents(spark, [" ".join(text) for text in (words, copy, further)])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, documents, "").collect()) == [0, 2]
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(60), 60)
     links = spark.createDataFrame([*zip(order, order[1:]), (100, 101), (101, 100), (7, 7)], "a long, b long")
