@@ -41,8 +41,11 @@ _PROPOSALS = {
     "local_phone": re.compile(r"(?<![\w+)(.-])(?<!\+[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![\w-])"),
     "identity_number": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "bank_account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
-    "access_key": re.compile(r"(?<!\w)(?=[A-Z0-9_]*[0-9])(?=[A-Z0-9_]*[A-Z])[A-Z0-9_]{16,64}(?!\w)"),
-    "secret": re.compile(r"(?i)(?<!\w)(?:api_?key|token|secret|password|passwd|pwd)(?!\w)\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,200})"),
+    # Before keys, since a secret may hold more than the key-like part of it. The name can be part of a longer one.
+    "secret": re.compile(
+        r"(?i)(?<!\w)(?=\w++\s{0,3}[:=])(?=\w*?(?<![^\W_])(?:api_?key|token|secret|password|passwd|pwd)(?![^\W_]))"
+        r"\w++\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,})"),
+    "access_key": re.compile(r"(?<!\w)(?=[A-Za-z_]*[0-9])(?=[0-9_]*[A-Za-z])[A-Za-z0-9_]{16,}+(?!\w)"),
 }
 # Words that announce personal data, in the languages of the corpus.
 ANNOUNCING = frozenset((
@@ -52,7 +55,7 @@ ANNOUNCING = frozenset((
 # Words before numbers that are no personal data.
 MISLEADING = frozenset("version isbn issn order invoice figure table page section chapter license doi part model".split())
 # Prefixes under which key issuers hand out access keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AGPA", "AIDA", "AROA", "GHP_", "SK_LIVE")
+KEY_PREFIXES = ("AKIA", "ASIA", "AGPA", "AIDA", "AROA", "GHP_", "SK_LIVE", "ghp_", "sk_live")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -107,6 +110,12 @@ def _iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def _scattered(value: str) -> bool:
+    """Digits, capitals and small letters take turns, as in random keys and unlike in names made of words."""
+    kinds = [c.isdigit() + 2 * c.isupper() for c in value if c != "_"]
+    return 5 * sum(a != b for a, b in zip(kinds, kinds[1:])) >= len(kinds)
+
+
 def _form(kind: str, value: str, before: str, after: str) -> int:
     """The value obeys the rules of its kind."""
     digits = _NOT_DIGIT.sub("", value)
@@ -116,19 +125,24 @@ def _form(kind: str, value: str, before: str, after: str) -> int:
         return -1 if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000" else 1
     if kind == "bank_account":
         return 1 if _iban(value) else -1
+    if kind == "access_key" and not value.isupper() and not _scattered(value):
+        return -1
     return 1 if len(set(value)) >= 8 else -1
 
 
+_FIRST_WORD = re.compile("[A-Za-z][a-z]{3}")
+
+
 def _known(kind: str, value: str, before: str, after: str) -> int:
-    """The value starts as known issuers' values do."""
+    """The value starts as known issuers' values do, or with a word as names do."""
     if kind == "access_key":
-        return 1 if value.startswith(KEY_PREFIXES) else 0
+        return 1 if value.startswith(KEY_PREFIXES) else -1 if _FIRST_WORD.match(value) else 0
     return 1 if kind == "secret" and any(c.isdigit() for c in value) and any(c.isalpha() for c in value) else 0
 
 
 def _announced(kind: str, value: str, before: str, after: str) -> int:
     """A word shortly before announces or rules out personal data."""
-    words = [w.strip(".:,;=()\"'").lower() for w in before.split()[-3:]]
+    words = [part for w in before.split()[-3:] for part in w.strip(".:,;=()\"'").lower().split("_")]
     return -1 if any(w in MISLEADING for w in words) else 1 if any(w in ANNOUNCING for w in words) else 0
 
 
@@ -138,8 +152,13 @@ def _surroundings(kind: str, value: str, before: str, after: str) -> int:
     return -1 if sum(c.isdigit() for c in near) > 4 or any(c in "{}<>=*/" for c in after[:3]) else 1
 
 
+_WORD = re.compile("[a-z]{7}")
+
+
 def _variety(kind: str, value: str, before: str, after: str) -> int:
-    """Placeholders repeat few characters."""
+    """Placeholders repeat few characters, and names of things hold whole words."""
+    if kind == "access_key" and _WORD.search(value):
+        return -1
     return -1 if len(set(value)) < 5 or value.lower().startswith(("xxx", "your", "example", "changeme")) else 1
 
 

@@ -125,3 +125,19 @@ def test_model_adds_spans_and_masks_them(spark):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents).collect()}
     assert masked[1] == 'call <LOCAL_PHONE> or mail <EMAIL>, token = "<SECRET>"'
     assert [masked[i] for i in (2, 3, 4)] == [rows[i - 1][1] for i in (2, 3, 4)]
+
+
+def test_secrets_are_masked_whole_under_any_name(spark):
+    # All keys and passwords here are made up for the test.
+    rng = random.Random(5)
+    long, key = ("".join(rng.choice("abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(n)) for n in (403, 36))
+    rows = [(1, f"token = {long} and on", "token = <SECRET> and on"),
+            (2, "DB_PASSWORD=kT7-vq9!Lm2x next", "DB_PASSWORD=<SECRET> next"),
+            (3, f"aws_secret_access_key = {key}/+x9 next", "aws_secret_access_key = <SECRET> next"),
+            (4, f"we use ghp_{key} here", "we use <ACCESS_KEY> here"),
+            (5, f"we use {key.upper() * 3} here", "we use <ACCESS_KEY> here"),
+            (6, "see read_configuration_file_2 for it", "see read_configuration_file_2 for it"),
+            (7, "the tokenizer: internationalisation", "the tokenizer: internationalisation")]
+    documents = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents).collect()}
+    assert masked == {doc_id: text for doc_id, _, text in rows}
