@@ -6,7 +6,8 @@ both directions and decides for every block whether it belongs to the article.
 
 The labeller is trained on pages of the corpus itself. Pages that mark up their article give the
 labels; copies in which the article is marked up in other ways, and in which further page furniture
-is placed around and inside it, teach the labeller what other pages look like.
+is placed around and inside it, teach the labeller what other pages look like. Made pages stand in
+where too few pages of the corpus mark up their article.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from loanlake.llm.hashing import hash_words
 
 ship_with_jobs(__name__)
 
-# About this many pages, chosen by a hash of their id, train the labeller.
+# So many pages train the labeller.
 TRAINING_PAGES = 400
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 16
 _CHUNK_BLOCKS = 20_000
@@ -311,12 +312,26 @@ def training_blocks(pages: list[str], seed: int = 11) -> tuple[np.ndarray, np.nd
     return vectors(blocks)[kept], np.array(labels)[kept], np.bincount(page[kept], minlength=len(blocks.counts))
 
 
+def made_pages(count: int, seed: int = 13) -> list[str]:
+    """Pages of invented words with a marked article, for corpora that have too few of their own."""
+    rng = random.Random(seed)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9))) for _ in range(2000)]
+
+    def say(least: int, most: int) -> str:
+        return " ".join(rng.choices(words, k=rng.randint(least, most)))
+
+    return [f"<html><body><article><h1>{say(2, 8)}</h1>{''.join(f'<p>{say(5, 80)}</p>' for _ in range(rng.randint(1, 8)))}"
+            "</article></body></html>" for _ in range(count)]
+
+
 def train(pages: DataFrame, limit: int = TRAINING_PAGES) -> Labeller:
-    """Train on a bounded sample of the pages."""
-    share = min(1.0, limit / max(1, pages.count()))
-    chosen = pages.where("html is not null").where(
-        F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("page_id", "html").orderBy("page_id", "html")
-    return fit(*training_blocks([row["html"] for row in chosen.limit(2 * limit).collect()]))
+    """Train on the first ``limit`` pages, by hash, that mark up their article; made pages fill up what is missing."""
+    marked = pages.where(F.col("html").rlike("(?s)<article[^>]*>.*</article>")).select(
+        "page_id", "html", F.xxhash64("page_id", "html").alias("place"))
+    # About twice as many pages as needed have a hash up to this one, so only those are sorted.
+    last = int(min(1.0, 2 * limit / max(1, marked.count())) * 2 ** 64) - 2 ** 63 - 1
+    chosen = marked.where(F.col("place") <= last).orderBy("place", "page_id", "html").limit(limit).collect()
+    return fit(*training_blocks([row["html"] for row in chosen] + made_pages(limit - len(chosen))))
 
 
 def main_texts(pages: list[str], model: Labeller) -> list[str]:

@@ -141,3 +141,12 @@ def test_secrets_are_masked_whole_under_any_name(spark):
     documents = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents).collect()}
     assert masked == {doc_id: text for doc_id, _, text in rows}
+
+
+@pytest.mark.parametrize("markup", ["main", "div class='content'"])
+def test_articles_are_found_when_no_page_marks_them(spark, markup):
+    pages = [(i, "u", _page(i)[0].replace("</article>", f"</{markup.split()[0]}>").replace("<article>", f"<{markup}>"))
+             for i in range(40)]
+    got = {r.page_id: r.text for r in html_extraction.extract(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert np.mean([got[i] == _page(i)[1] for i in range(40)]) > 0.9
