@@ -42,12 +42,14 @@ _NAME_PART = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"</?[a-zA-Z][^>]*\Z")
 
 # Elements whose content is no text of the page.
-UNSEEN = frozenset("script style noscript template svg math iframe object textarea select title head canvas video audio".split())
+UNSEEN = frozenset("script style noscript template svg math iframe object textarea select title canvas video audio".split())
 RAW = frozenset("script style textarea title".split())
 # Elements that leave the line of text unbroken.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements without content. A head counts as one: all it may hold is unseen or empty by itself, and anything else begins
+# the body, so pages may leave out its end tag.
+EMPTY = frozenset("head area base br col embed hr img input link meta param source track wbr".split())
 # Elements that an element of the same name closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
@@ -110,7 +112,7 @@ def add_page(page: str, blocks: Blocks) -> None:
         name, ends = token[2].lower(), bool(token[1])
         if name in UNSEEN:
             if not ends:
-                close = re.compile(rf"</{name}[^>]*>?", re.I).search(page, at)
+                close = re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I).search(page, at)
                 # Without its end tag, a script runs to the end of the page; other elements are left open.
                 at = close.end() if close else len(page) if name in RAW else at
             continue

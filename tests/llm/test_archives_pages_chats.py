@@ -150,3 +150,14 @@ def test_articles_are_found_when_no_page_marks_them(spark, markup):
     got = {r.page_id: r.text for r in html_extraction.extract(
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert np.mean([got[i] == _page(i)[1] for i in range(40)]) > 0.9
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><meta name='a'><body><p>first</p><header>top</header><p>last</p></body></html>",
+    "<head><title>t</title><p>first</p><header>top</header><p>last</p>",
+    "<head><style>p {}</style></head><p>first<object>x</objective>y</object></p><header>top</header><p>last</p>"])
+def test_unseen_elements_end_at_their_own_end_tag(page):
+    blocks = html_extraction.Blocks()
+    html_extraction.add_page(page, blocks)
+    assert blocks.text == ["first", "top", "last"]
+    assert not any("head" in path for path in blocks.path)
