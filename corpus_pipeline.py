@@ -44,8 +44,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of every document the weighted mixture of sources takes, and which."""
-    return source_mixing.mix(docs)
+    """The texts that the weighted mixture of sources takes, with how many words of which document they are."""
+    return source_mixing.mixed_texts(docs)
 
 
 STAGES = [

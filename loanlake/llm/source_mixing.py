@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.common import count_words, read, stage
+from loanlake.llm.common import WHITE_SPACE, count_words, lookup, read, stage
 
 BLOCK_WORDS = 16
 SHARD_WORDS = 1_000_000
 MAX_REPEATS = 3
 SEED = 20240
+# Between white space and the word after it, so that every word keeps the white space that follows it.
+_NEXT_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
 def _total(column: str, group: list[str]) -> Column:
@@ -119,6 +121,23 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, block_words: int
         part.alias("part_to"), (F.col("copies") * F.col("size") + part).alias("taken"))
 
 
+def mixed_texts(documents: DataFrame) -> DataFrame:
+    """The mixture itself: the documents that ``mix`` takes words from, with its columns and ``text``.
+
+    ``text`` holds the whole copies and then the further words, a line each, and has ``taken`` words.
+    ``doc_id`` must be unique.
+    """
+    taken = stage(mix(documents).where("taken > 0").withColumnRenamed("doc_id", "_doc"), "mix-taken")
+    whole = F.btrim("text", F.lit(WHITE_SPACE))
+    size = (F.col("part_to") - F.col("part_from")).cast("int")
+    part = F.when(size > 0, F.array(F.btrim(F.array_join(F.slice(
+        F.split("_whole", _NEXT_WORD, -1), (F.col("part_from") + 1).cast("int"), size), ""), F.lit(WHITE_SPACE)))).otherwise(
+        F.array().cast("array<string>"))
+    return lookup(documents.select("doc_id", whole.alias("_whole")), taken, F.col("doc_id") == F.col("_doc"), "inner").select(
+        "doc_id", *taken.drop("_doc").columns,
+        F.array_join(F.concat(F.array_repeat("_whole", F.col("copies").cast("int")), part), "\n").alias("text"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the weighted mixture of all sources takes from each document."""
     return mix(read(spark, data_dir, "documents"))

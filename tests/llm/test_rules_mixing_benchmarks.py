@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanlake.llm import decontamination, quality_rules, source_mixing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,3 +121,17 @@ def test_rules_run_without_python(documents):
     for frame in (quality_rules.ledger(documents), source_mixing.mix(documents)):
         assert "Python" not in frame._jdf.queryExecution().executedPlan().toString()
     assert documents.where(F.col("text").isNull()).count() == 1
+
+
+def test_mixture_holds_the_words_it_takes(spark):
+    rng = random.Random(8)
+    texts = [None, " ", *("".join(f"w{i}-{k}" + rng.choice([" ", "\n", " \t "]) for k in range(rng.randint(1, 60))) for i in range(60))]
+    rows = [(i, text, "abc"[i * i % 3]) for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counts = {r.doc_id: r for r in source_mixing.mix(documents).collect() if r.taken}
+    got = {r.doc_id: r for r in corpus_pipeline.mixture(spark, documents, "").collect()}
+    assert got.keys() == counts.keys() and any(0 < r.part_to < r.size for r in got.values())
+    for doc_id, row in got.items():
+        words = texts[doc_id].split()
+        assert row.text.split() == words * row.copies + words[row.part_from:row.part_to] and row.taken == counts[doc_id].taken
+        assert row.text.startswith(texts[doc_id].strip()) or not row.copies
