@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.common import read, ship_with_jobs
+from loanlake.llm.word_hashes import blocks, text_bytes
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 # Of 100 texts, so many stay as they are; of 100 others, so many begin with the suffix.
 PLAIN_PERCENT = 10
 SUFFIX_FIRST_PERCENT = 20
-_CHUNK = 1 << 22
+_BLOCK_BYTES = 1 << 22
 
 _LOW_BITS = np.uint64(0x0101010101010101)
 
@@ -77,30 +78,19 @@ def split_units(text_bytes: np.ndarray, starts: np.ndarray, cuts: list[np.ndarra
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the texts of each batch into prefix, middle and suffix."""
-    for batch in batches:
-        texts = batch.column("text").cast(pa.large_binary())
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        held = texts.buffers()[2]
-        data = np.frombuffer(held, np.uint8) if held is not None else np.zeros(0, np.uint8)
+    for batch in (part for whole in batches for part in blocks(whole, "text", _BLOCK_BYTES)):
+        body, starts = text_bytes(batch.column("text"))
         draws = [batch.column(name).to_numpy() for name in ("draw_1", "draw_2")]
-        first = 0
-        while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _CHUNK, "right")) - 1)
-            rows = slice(first, last)
-            starts = bounds[first:last + 1] - bounds[first]
-            body = data[bounds[first]:bounds[last]]
-            sizes, unit_1, byte_1, unit_2, byte_2 = split_units(body, starts, [d[rows] for d in draws])
-            edges = np.stack([starts[:-1], np.minimum(byte_1, byte_2), np.maximum(byte_1, byte_2)], 1).ravel()
-            parts = pa.LargeStringArray.from_buffers(
-                len(edges), pa.py_buffer(np.append(edges, starts[-1])), pa.py_buffer(np.ascontiguousarray(body)))
-            parts = parts.cast(pa.string())
-            index = np.arange(last - first) * 3
-            kept = [batch.column(name).slice(first, last - first) for name in ("doc_id", "draw_3", "draw_4")]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(sizes), pa.array(np.minimum(unit_1, unit_2)), pa.array(np.abs(unit_1 - unit_2)),
-                 *(parts.take(pa.array(index + k)) for k in range(3))],
-                names=["doc_id", "draw_3", "draw_4", "n", "prefix_chars", "middle_chars", "prefix", "middle", "suffix"])
-            first = last
+        sizes, unit_1, byte_1, unit_2, byte_2 = split_units(body, starts, draws)
+        edges = np.stack([starts[:-1], np.minimum(byte_1, byte_2), np.maximum(byte_1, byte_2)], 1).ravel()
+        parts = pa.LargeStringArray.from_buffers(
+            len(edges), pa.py_buffer(np.append(edges, starts[-1])), pa.py_buffer(body)).cast(pa.string())
+        first = np.arange(batch.num_rows) * 3
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in ("doc_id", "draw_3", "draw_4")), pa.array(sizes),
+             pa.array(np.minimum(unit_1, unit_2)), pa.array(np.abs(unit_1 - unit_2)),
+             *(parts.take(pa.array(first + k)) for k in range(3))],
+            names=["doc_id", "draw_3", "draw_4", "n", "prefix_chars", "middle_chars", "prefix", "middle", "suffix"])
 
 
 def _draw(seed: int, k: int) -> Column:
