@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.common import WHITE_SPACE, lookup, read, ship_with_jobs, stage
@@ -201,6 +201,49 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(f"{x}.id", f"{y}.id").alias("a"), F.greatest(f"{x}.id", f"{y}.id").alias("b")]
 
 
+def _differences(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every shingle that a document has and its leader lacks, or the other way round, with their total."""
+    parts = sets.select("id", F.posexplode("fragments").alias("fragment", "shingles"))
+    one = parts.select(F.col("id").alias("x"), "fragment", F.col("shingles").alias("of_x"))
+    two = parts.select(F.col("id").alias("l"), F.col("fragment").alias("fragment_l"), F.col("shingles").alias("of_l"))
+    both = placed.join(one, F.col("doc.id") == F.col("x")).join(
+        two, (F.col("leader.id") == F.col("l")) & (F.col("fragment") == F.col("fragment_l")))
+    apart = F.concat(F.array_except("of_x", "of_l"), F.array_except("of_l", "of_x"))
+    rows = both.select("doc", "leader", "component", F.explode(apart).alias("shingle")).distinct()
+    return stage(rows, "shingle-join-differences")
+
+
+def _across_groups(placed: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of documents with a common leader but in different groups that may still be linked.
+
+    Near copies of one text share most shingles with its leader, and so with each other. What tells them
+    apart is how each differs from the leader. Two documents can only be linked if they share a good
+    part of these differences, as at least one of them is too far from the leader to be linked with it.
+    With the rarest differences first, a shared one must be among the first few of both.
+    """
+    rows = _differences(placed, sets)
+    common = rows.groupBy(F.col("leader.id").alias("l"), F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("holders"))
+    own = Window.partitionBy("leader.id", "doc.id")
+    size, reach = F.col("size"), 100 + min_percent
+    n, m, apart = F.col("doc.n"), F.col("leader.n"), 100 - min_percent
+    ranked = rows.join(common, (F.col("leader.id") == F.col("l")) & (F.col("shingle") == F.col("s"))).select(
+        "doc", "leader", "component", "shingle", "holders", F.count(F.lit(1)).over(own).alias("size"),
+        F.row_number().over(own.orderBy("holders", "shingle")).alias("place"))
+    # Least number of differences to share with a document that is not linked with the leader, and with one that is.
+    with_far = F.floor((size * reach + apart * (m - n)) / (2 * reach)) + 1
+    with_near = F.greatest(F.lit(1), size - F.floor(apart * n / min_percent))
+    near = size * reach <= apart * (n + m)
+    early = ranked.where("holders > 1").select(
+        "leader.id", "shingle", "doc", "component", near.alias("near"), (F.col("place") <= size - with_far + 1).alias("first"),
+        (F.col("place") <= size - with_near + 1).alias("second")).where("first or (second and not near)")
+    early = stage(early, "shingle-join-early")
+    other = early.select("id", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc", "component", "near", "first")))
+    return early.join(other, ["id", "shingle"]).where(
+        (F.col("component") < F.col("other_component")) & ~(F.col("near") & F.col("other_near"))
+        & (F.col("first") | F.col("other_near")) & (F.col("other_first") | F.col("near"))
+        & _may_link("doc", "other_doc", min_percent)).select(*_pair("doc", "other_doc"))
+
+
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """``node`` and ``component`` of all documents in ``sets`` that are linked with another."""
     alone = _alone(sets.select("id", F.explode(F.flatten("fragments")).alias("shingle")))
@@ -219,13 +262,11 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     groups = connected_components(links)
 
     placed = members.join(groups, F.col("doc.id") == F.col("node"), "left").select(
-        "segment", "doc", F.coalesce("component", "doc.id").alias("component"))
+        "segment", "doc", "leader", F.coalesce("component", "doc.id").alias("component"))
     mixed = placed.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stage(placed.join(mixed.select("segment"), "segment"), "shingle-join-mixed")
-    others = placed.select("segment", F.col("doc").alias("other"), F.col("component").alias("other_component"))
-    rest = placed.join(others, "segment").where(
-        (F.col("component") < F.col("other_component")) & _may_link("doc", "other", min_percent)).select(*_pair("doc", "other"))
-    more = _linked(rest, sets, min_percent)
+    placed = placed.where(F.col("doc.id") != F.col("leader.id")).join(mixed.select("segment"), "segment").select(
+        "doc", "leader", "component").distinct()
+    more = _linked(_across_groups(stage(placed, "shingle-join-mixed"), sets, min_percent), sets, min_percent)
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
