@@ -72,6 +72,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session that cuts files into the same parts on every scan.
+
+    Spark chooses the size of parts by the number of cores at hand, which changes when executors come
+    or go. Jobs that scan files twice and count on meeting the same parts read them through this session.
+    """
+    fixed = spark.newSession()
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.session.timeZone"):
+        fixed.conf.set(key, spark.conf.get(key))
+    fixed.conf.set("spark.sql.files.minPartitionNum", str(max(1, spark.sparkContext.defaultParallelism)))
+    return fixed
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under a data folder (``<dir>/<name>.parquet``)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

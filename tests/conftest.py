@@ -48,7 +48,7 @@ def duck_connection(data_dir: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("loan_extract", "payment_updates", "city_demo"):
+    for name in ("loan_extract", "payment_updates", "city_demo", "charge_off_ledger"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
