@@ -9,36 +9,38 @@ input partitioning, and the raw text is parsed only once.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.functions.parsing import convert
 
 
-# Keys hold the file's place above this many bits and the row's place in the file below.
-_ROW_BITS = 40
+# A list of files up to this length is sent to every task; the rows then stay where they are.
+_LISTED_FILES = 50_000
 
 
 def _file_positions(raw: DataFrame) -> DataFrame:
-    """Rows read from Parquet files with ``loan_id`` from file and row number.
+    """Rows read from Parquet files with ``loan_id``: rows in the files before plus the row's number in its own.
 
-    The list of files (one row each) is sent to every task; the rows themselves do not move.
+    Only the row numbers are read to count the rows of each file.
     """
-    paths = sorted(r[0] for r in raw.select(F.col("_metadata.file_path")).distinct().collect())
-    files = raw.sparkSession.createDataFrame(list(enumerate(paths, 1)), "_place bigint, _path string")
-    placed = raw.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    key = F.shiftleft("_place", _ROW_BITS).bitwiseOR(F.col("_row"))
-    return placed.join(F.broadcast(files), F.col("_file") == F.col("_path"), "left").withColumn("loan_id", key).drop(
-        "_place", "_path", "_file", "_row")
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    sizes = raw.select(file.alias("_path"), row.alias("_row")).groupBy("_path").agg((F.max("_row") + 1).alias("_rows"))
+    before = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = sizes.select("_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    placed = raw.withColumns({"_file": file, "_row": row})
+    return placed.join(F.broadcast(files) if len(raw.inputFiles()) <= _LISTED_FILES else files,
+                       F.col("_file") == F.col("_path"), "left").withColumn("loan_id", F.col("_before") + F.col("_row")).drop(
+        "_before", "_path", "_file", "_row")
 
 
 def add_loan_keys(raw: DataFrame, key_column: str | None = None) -> DataFrame:
     """Add ``loan_id`` and ``borrower_id`` (equal, 64-bit, unique per row).
 
-    For rows read straight from Parquet files, the key is the file's place in the sorted file list and
-    the row's number in its file, so every job over the same files gives a row the same key, however
-    the files are split among tasks. With ``key_column`` (a caller's unique key, needed when batches are
+    For rows read straight from Parquet files, the key is the row's number over all files in the order
+    of their names, from 0 without gaps, so every job over the same files gives a row the same key,
+    however the files are split among tasks. With ``key_column`` (a caller's unique key, needed when batches are
     appended over time) the key is that column as a bigint. Rows from any other source have no fixed
     place; they get increasing ids, which stay fixed once the result is staged
     (see :func:`loanlake.sources.files.stage`).

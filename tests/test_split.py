@@ -33,7 +33,8 @@ def test_keys_unique_wide_and_stable(spark, odd_dir, work_dir):
                          F.max("loan_id").alias("top")).first()
     assert stats["rows"] == n == stats["keys"]
     assert stats["mismatch"] == 0 and stats["nulls"] == 0
-    assert stats["top"] > 2 ** 32  # keys beyond the first partition need more than 32 bits
+    # Keys are row numbers, so 32 bits do not hold those of a large extract; see test_batches for such keys.
+    assert stats["top"] == n - 1 and dict(prepared.dtypes)["loan_id"] == "bigint"
     again = prepared.select("loan_id", "id").exceptAll(spark.read.parquet(f"{work_dir}/prepared").select("loan_id", "id"))
     assert again.count() == 0
 
