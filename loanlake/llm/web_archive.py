@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.common import read, ship_with_jobs, stage
-from loanlake.session import new_run_dir
+from loanlake.session import new_run_dir, with_fixed_splits
 
 ship_with_jobs(__name__)
 
@@ -67,8 +67,11 @@ def _field(head: Column, name: str) -> Column:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The files cut at every magic line: file, part (read as one split), place in the part, and bytes."""
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+    """The files cut at every magic line: file, part (read as one split), place in the part, and bytes.
+
+    Records in several pieces are looked up in a second scan, which must meet the same parts.
+    """
+    return with_fixed_splits(spark).read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("piece"))
 
