@@ -35,7 +35,8 @@ _CHUNK_BLOCKS = 20_000
 # Control characters that mark the article in training pages.
 _BEGIN, _END = "\x01", "\x02"
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)", re.S)
+# Quotes enclose a value only right behind its equals sign; anywhere else they are ordinary characters.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 # A tag that the end of the page cuts off.
@@ -66,6 +67,9 @@ FURNITURE_MARKUP = (
     '<div class="comments">', '<section class="comments">', '<section id="comments">', '<div class="comment">', '<ol class="comment-list">',
     '<div class="replies">', '<div class="login">', '<div class="search">', '<div role="navigation">', '<div role="banner">',
     '<div role="contentinfo">', '<div class="copyright">', '<div class="tags">', '<div class="author-bio">', '<div class="pagination">')
+# The words that tell furniture apart. A header inside an article is part of it.
+FURNITURE_NAMES = frozenset(word for markup in FURNITURE_MARKUP for word in re.findall(r'<(?!div|section|ol)(\w+)>|"(\w+)[-"]', markup)
+                            for word in word if word) - {"header", "author", "entry"}
 
 
 @dataclass
@@ -267,10 +271,29 @@ def _closing(markup: str) -> str:
     return "".join(f"</{name}>" for name in reversed(re.findall(r"<(\w+)", markup)))
 
 
+def _parted(article: str) -> list[tuple[bool, str]]:
+    """An article's mark-up in order, in parts that are furniture by their names (True) and parts that are not."""
+    parts, at, opened, depth = [], 0, None, 0
+    for token in _TOKEN.finditer(article):
+        name, ends = (token[2] or "").lower(), bool(token[1])
+        if opened is None and name and not ends and name not in EMPTY:
+            given = " ".join(filter(None, (value for found in _NAMES.findall(token[3]) for value in found))).lower()
+            if FURNITURE_NAMES & {name, *_NAME_PART.findall(given)}:
+                parts.append((False, article[at:token.start()]))
+                at, opened, depth = token.start(), name, 1
+        elif name and name == opened:
+            depth += -1 if ends else 1
+            if not depth:
+                parts.append((True, article[at:token.end()]))
+                at, opened = token.end(), None
+    return [*parts, (opened is not None, article[at:])]
+
+
 def varied_page(page: str, rng: random.Random) -> str | None:
     """A copy of a page with other article mark-up and more furniture; None if it marks up no article.
 
-    The article's text is put between two marks, so that its blocks can be told from the others.
+    The article's text is put between two marks, so that its blocks can be told from the others. Adverts,
+    comments and other furniture inside the article stand outside the marks.
     """
     begin, end = page.find("<article"), page.rfind("</article>")
     inner = page.find(">", begin) + 1
@@ -287,11 +310,13 @@ def varied_page(page: str, rng: random.Random) -> str | None:
         return f"{markup}{''.join(items)}{_closing(markup)}"
 
     markup = "<article>" if rng.random() < 0.4 else rng.choice(ARTICLE_MARKUP)
-    article = page[inner:end]
-    breaks = [m.end() for m in re.finditer(r"</p>", article)]
+    parts = _parted(page[inner:end])
+    breaks = [(i, m.end()) for i, (apart, text) in enumerate(parts) if not apart for m in re.finditer(r"</p>", text)]
     if breaks and rng.random() < 0.5:
-        at = rng.choice(breaks)
-        article = f"{article[:at]}<p>{_END}</p>{furniture()}<p>{_BEGIN}</p>{article[at:]}"
+        i, at = rng.choice(breaks)
+        text = parts[i][1]
+        parts[i:i + 1] = [(False, text[:at]), (True, furniture()), (False, text[at:])]
+    article = "".join(f"<p>{_END}</p>{text}<p>{_BEGIN}</p>" if apart else text for apart, text in parts)
     around = ["".join(furniture() for _ in range(rng.randint(0, 3))) for _ in range(2)]
     return f"{page[:begin]}{around[0]}{markup}<p>{_BEGIN}</p>{article}<p>{_END}</p>{_closing(markup)}{around[1]}{page[end + 10:]}"
 

@@ -161,3 +161,49 @@ def test_unseen_elements_end_at_their_own_end_tag(page):
     html_extraction.add_page(page, blocks)
     assert blocks.text == ["first", "top", "last"]
     assert not any("head" in path for path in blocks.path)
+
+
+def _cluttered_page(i: int) -> tuple[str, str]:
+    """A page whose article element also holds an advert, links for sharing and readers' comments."""
+    page, text = _page(i)
+    rng = random.Random(-i)
+
+    def say(least, most):
+        return " ".join(rng.choice(["river", "stone", "walk", "green", "and", "late"]) for _ in range(rng.randint(least, most)))
+
+    advert = f"<div class='advert'><p>{say(3, 20)}</p></div>"
+    share = f"<ul class='share'><li><a href='#'>{say(1, 2)}</a></li><li><a href='#'>{say(1, 2)}</a></li></ul>"
+    comments = f"<section class='comments'><h2>{say(1, 3)}</h2><p>{say(3, 40)}</p><p>{say(3, 40)}</p></section>"
+    return page.replace("<p>", f"{advert}<p>", 1).replace("</article>", f"</p>{share}{comments}</article>"), text
+
+
+def test_furniture_inside_the_article_is_left_out(spark):
+    model = html_extraction.fit(*html_extraction.training_blocks([_cluttered_page(i)[0] for i in range(150)]))
+    fresh = [_cluttered_page(i) for i in range(1000, 1100)]
+    got = html_extraction.main_texts([p for p, _ in fresh], model)
+    assert np.mean([a == text for a, (_, text) in zip(got, fresh)]) > 0.95
+
+
+def test_quotes_in_unquoted_values_are_ordinary_characters():
+    blocks = html_extraction.Blocks()
+    html_extraction.add_page("<p title=it's>one</p><p>two</p><p class=\"a>b\" id='c>d'>three</p><p data-x = \"e>f\">it's four</p>", blocks)
+    assert blocks.text == ["one", "two", "three", "it's four"]
+
+
+def test_no_record_is_lost_when_the_split_size_changes_between_scans(spark, monkeypatch):
+    pages = [(i, "u", LOOK_ALIKE * (i % 5) + "z" * i) for i in range(200)]
+    before, completed = spark.conf.get("spark.sql.files.maxPartitionBytes"), web_archive._completed
+
+    def changed(*frames):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        return completed(*frames)
+
+    monkeypatch.setattr(web_archive, "_completed", changed)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = web_archive.archive_and_read(
+            spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((int(r.record_id.split(":")[-1]), r.content_sha1) for r in rows) == [
+        (i, hashlib.sha1(text.encode()).hexdigest()) for i, _, text in pages]
