@@ -67,12 +67,10 @@ INT_MIN, INT_MAX = -2147483648, 2147483647
 def to_int(c) -> Column:
     """A whole decimal numeral -> int (``3.0`` -> 3); ``3.5``, ``n/a`` or overflow -> NULL.
 
-    The shape check guarantees a whole value, so the double is exact within
-    the int range and the range check catches overflow.
+    The shape check guarantees a whole value, and a double holds every value of the int range exactly.
     """
     t = F.trim(_col(c))
-    d = t.try_cast("double")
-    return F.when(t.rlike(WHOLE_PATTERN) & (d >= INT_MIN) & (d <= INT_MAX), d.cast("int"))
+    return F.when(t.rlike(WHOLE_PATTERN), t).try_cast("double").try_cast("int")
 
 
 def to_bigint(c) -> Column:

@@ -1,9 +1,9 @@
 """Keys, typing and the six-way split of the raw loan extract.
 
-Keys are generated once on the raw rows, before any filter, and the keyed,
-typed rows are staged to Parquet. Every loan table is then a column-pruned
-read of that one staged copy, so the six tables agree on keys whatever the
-input partitioning, and the raw text is parsed only once.
+Keys are given to the raw rows before any filter. For Parquet input they follow
+from a row's place in its file, so each table can be made straight from its own
+raw columns and all six still agree on keys. Rows without a fixed place are
+staged with their keys first.
 """
 
 from __future__ import annotations
@@ -20,22 +20,26 @@ from loanlake.functions.parsing import convert
 _LISTED_FILES = 50_000
 
 
-def _file_positions(raw: DataFrame) -> DataFrame:
-    """Rows read from Parquet files with ``loan_id``: rows in the files before plus the row's number in its own.
+def file_starts(raw: DataFrame) -> DataFrame:
+    """Each Parquet file that ``raw`` is read from, with the number of rows in the files before it.
 
     Only the row numbers are read to count the rows of each file.
     """
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    sizes = raw.select(file.alias("_path"), row.alias("_row")).groupBy("_path").agg((F.max("_row") + 1).alias("_rows"))
+    sizes = raw.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")).groupBy(
+        "_path").agg((F.max("_row") + 1).alias("_rows"))
     before = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
-    files = sizes.select("_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    placed = raw.withColumns({"_file": file, "_row": row})
-    return placed.join(F.broadcast(files) if len(raw.inputFiles()) <= _LISTED_FILES else files,
+    return sizes.select("_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+
+
+def _number_rows(raw: DataFrame, starts: DataFrame) -> DataFrame:
+    """Rows read from Parquet files with ``loan_id``: rows in the files before plus the row's number in its own."""
+    placed = raw.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    return placed.join(F.broadcast(starts) if len(raw.inputFiles()) <= _LISTED_FILES else starts,
                        F.col("_file") == F.col("_path"), "left").withColumn("loan_id", F.col("_before") + F.col("_row")).drop(
         "_before", "_path", "_file", "_row")
 
 
-def add_loan_keys(raw: DataFrame, key_column: str | None = None) -> DataFrame:
+def add_loan_keys(raw: DataFrame, key_column: str | None = None, starts: DataFrame | None = None) -> DataFrame:
     """Add ``loan_id`` and ``borrower_id`` (equal, 64-bit, unique per row).
 
     For rows read straight from Parquet files, the key is the row's number over all files in the order
@@ -44,17 +48,20 @@ def add_loan_keys(raw: DataFrame, key_column: str | None = None) -> DataFrame:
     appended over time) the key is that column as a bigint. Rows from any other source have no fixed
     place; they get increasing ids, which stay fixed once the result is staged
     (see :func:`loanlake.sources.files.stage`).
+
+    Several jobs over the same files can share ``starts``, a staged :func:`file_starts`.
     """
     if key_column:
         keyed = raw.withColumn("loan_id", F.col(key_column).cast("bigint"))
-    elif _has_row_numbers(raw):
-        keyed = _file_positions(raw)
+    elif has_row_numbers(raw):
+        keyed = _number_rows(raw, file_starts(raw) if starts is None else starts)
     else:
         keyed = raw.withColumn("loan_id", F.monotonically_increasing_id())
     return keyed.withColumn("borrower_id", F.col("loan_id"))
 
 
-def _has_row_numbers(raw: DataFrame) -> bool:
+def has_row_numbers(raw: DataFrame) -> bool:
+    """True for rows read straight from Parquet files, whose place in their file is known."""
     try:
         return bool(raw.select("_metadata.row_index").columns)
     except AnalysisException:

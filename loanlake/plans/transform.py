@@ -2,10 +2,11 @@
 
 Data flow of ``normalize_loans``::
 
-    raw extract --(keys, parse, cast: one narrow projection)--> staged prepared rows
-    staged rows --(column-pruned read, flag filter pushed to the scan)--> six Parquet tables
+    raw extract --(row numbers only)--> first key of every file
+    raw extract --(column-pruned read, flag filter pushed to the scan, keys, parse)--> six Parquet tables
 
-The raw text is read and parsed once; no step shuffles.
+Every raw column is read and parsed by the one table that holds it; no row is shuffled or written twice.
+Input whose rows have no fixed place is first staged with its keys.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.operators import demographics as demo
-from loanlake.operators.loans import add_loan_keys, prepare_extract, table_from_prepared, table_from_raw
+from loanlake.operators.loans import add_loan_keys, file_starts, has_row_numbers, prepare_extract, table_from_raw
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
 from loanlake.sources.csv import read_csv_text, write_csv_single
@@ -81,15 +82,22 @@ def table_counts(spark: SparkSession, root: str, names: list[str], label: str =
     return out
 
 
-def write_loan_tables(prepared: DataFrame, root: str) -> list[str]:
+def keyed_extract(raw: DataFrame, root: str) -> DataFrame:
+    """The raw rows with keys that stay the same in every job over them; what that takes is staged under ``root``."""
+    if has_row_numbers(raw):
+        return add_loan_keys(raw, starts=stage(file_starts(raw), f"{root}/_staging/files"))
+    return stage(add_loan_keys(raw), f"{root}/_staging/keyed")
+
+
+def write_loan_tables(keyed: DataFrame, root: str) -> list[str]:
     """Write the six loan tables under ``root``, each replaced as a whole.
 
-    The six writes are independent column-pruned reads of the staged rows, so
+    The six writes are independent column-pruned reads of the keyed rows, so
     they are submitted together and Spark schedules their tasks side by side.
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=len(S.LOAN_TABLES)) as pool:
-        futures = [pool.submit(replace_parquet, table_from_prepared(prepared, t), f"{root}/{t.name}")
+        futures = [pool.submit(replace_parquet, table_from_raw(keyed, t), f"{root}/{t.name}")
                    for t in S.LOAN_TABLES]
         for f in futures:
             f.result()
@@ -97,7 +105,7 @@ def write_loan_tables(prepared: DataFrame, root: str) -> list[str]:
 
 
 def _split(raw: DataFrame, folder: str) -> DataFrame:
-    return table_counts(raw.sparkSession, folder, write_loan_tables(stage_prepared(raw, folder), folder))
+    return table_counts(raw.sparkSession, folder, write_loan_tables(keyed_extract(raw, folder), folder))
 
 
 def normalize_raw(raw: DataFrame, root: str) -> DataFrame:
@@ -126,9 +134,9 @@ def normalize_loans_rerun(spark: SparkSession, data_dir: str, output_root: str |
     root = output_root or new_run_dir(spark, "normalize_rerun")
     raw = tables.loan_extract(spark, data_dir)
     stopped = new_set(spark, root)
-    prepared = stage_prepared(raw, stopped)
+    keyed = keyed_extract(raw, stopped)
     for table in S.LOAN_TABLES[:stop_after]:
-        replace_parquet(table_from_prepared(prepared, table), f"{stopped}/{table.name}")
+        replace_parquet(table_from_raw(keyed, table), f"{stopped}/{table.name}")
     return normalize_raw(raw, root)
 
 
