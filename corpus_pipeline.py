@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import decontamination, line_quality, near_duplicates, personal_data, source_mixing
-from loanlake.llm.common import read, stage
+from loanlake.llm.common import one_per_id, read, stage
 
 # Training gains nothing from a text whose wording is mostly another's, so copies count as such from this percentage on.
 NEAR_DUPLICATE_PERCENT = 80
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict row is present."""
-    return docs.join(verdicts.select(F.col("doc_id").alias("_kept")), F.col("doc_id") == F.col("_kept"), "left_semi")
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that no rejected row names; documents without an id stay."""
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +28,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    return _only(docs, near_duplicates.near_duplicates(docs, NEAR_DUPLICATE_PERCENT).where("kept"))
+    """One document of each near-duplicate group, the one with the smallest id, and one row of each repeated id."""
+    docs = one_per_id(docs)
+    return _without(docs, near_duplicates.near_duplicates(docs, NEAR_DUPLICATE_PERCENT).where("not kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not contaminated with benchmark passages."""
-    return _only(docs, decontamination.contamination(docs, read(spark, sf_dir, "benchmark")).where("not contaminated"))
+    return _without(docs, decontamination.contamination(docs, read(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,20 @@ def lookup(rows: DataFrame, staged: DataFrame, on: Column, how: str) -> DataFram
     return rows.join(F.broadcast(staged) if small else staged, on, how)
 
 
+def one_per_id(documents: DataFrame) -> DataFrame:
+    """The documents with every ``doc_id`` once: of several rows with one id, the one whose text comes first.
+
+    Rows without an id all stay. Only rows whose id is repeated are shuffled with their texts.
+    """
+    repeated = stage(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where(
+        "rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    first = documents.join(repeated, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(
+        F.min_by(F.struct(*documents.columns), F.struct("text")).alias("first")).select("first.*")
+    return documents.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(first)
+
+
 def split_words(text: Column) -> Column:
     """Words of a text between white space, as an array; NULL and blank texts have none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))

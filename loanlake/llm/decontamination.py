@@ -86,7 +86,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     A passage is 13 consecutive words of an item, or the whole item if it has fewer. ``n_words``: words
     of the document; ``n_hit``: those inside any passage; ``items``: ids (as text, sorted) of the items
     with passages found; ``contaminated``: at least one word in twenty is hit. NULL and empty texts
-    have no words and are clean; items without words are ignored; repeated items count once.
+    have no words and are clean; items without words are ignored; repeated items count once. Repeated rows
+    each get their own verdict. Documents without an id are not searched and count as clean.
     """
     items = stage(_items(benchmark), "benchmark-items")
     texts = documents.select("doc_id", "text")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm.common import let, lookup, lower_ascii, read, ship_with_jobs, split_words, stage
+from loanlake.llm.common import let, lookup, lower_ascii, one_per_id, read, ship_with_jobs, split_words, stage
 from loanlake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -194,13 +194,18 @@ def near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
 
     ``n_shingles``: size of the document's shingle set; ``component_id``: smallest ``doc_id`` reachable
     over links; ``kept``: true for that document. NULL and blank texts have no shingles and stay alone.
+    Rows that repeat a ``doc_id`` are one document, with the text that comes first. Documents without an id
+    cannot be named by a link: they are kept, with no ``component_id``.
 
     Documents with equal sets are first folded into one. In every band bucket the members are compared
     with the bucket's leader. Only members that then still lie in different groups are compared with
     each other, unless their profiles already rule a link out. So a large group of near copies
     costs one comparison per member and band, and no link that would join two groups is left out.
     """
-    texts = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text")
+    unnamed = documents.where("doc_id is null").select("doc_id", F.size(shingles(F.col("text"))).cast("long").alias("n_shingles"),
+                                                       F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    texts = one_per_id(documents.where("doc_id is not null"))
     bands, rows = banding(min_percent)
     sets = texts.select("doc_id", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).select(
         "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.xxhash64("shingles").alias("content"),
@@ -220,7 +225,7 @@ def near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
     component = F.coalesce("component", "doc_id")
     return texts.select("doc_id").join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("n_shingles", F.lit(0)).cast("long").alias("n_shingles"),
-        component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        component.alias("component_id"), (component == F.col("doc_id")).alias("kept")).unionByName(unnamed)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Removing long repeated byte strings by blockwise suffix sorting over a cover sample.
+"""Removing long repeated byte strings by means of a cover sample.
 
 Sorting every suffix of a corpus would need many times its size. A cover sample avoids that: positions
 chosen so that any two equal strings of 100 bytes have one at the same distance from their start. Only
-sampled positions are sorted, one bucket of equal beginnings at a time. Where whole neighbourhoods of
+sampled positions are sorted, by 64-bit hashes of what surrounds them; equal hashes count as equal bytes. Where whole neighbourhoods of
 two sampled positions are equal, all strings in them are settled at once; only the strings around the
 edges of a repetition are sorted themselves.
 
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.common import lookup, read, ship_with_jobs, stage
+from loanlake.llm.common import lookup, one_per_id, read, ship_with_jobs, stage
 
 ship_with_jobs(__name__)
 
@@ -212,12 +212,20 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
 
     ``n_bytes``, ``n_removed``, ``n_spans`` (ranges removed) and ``kept``, the remaining bytes, which
     need not be valid UTF-8. NULL and empty texts have no bytes; texts under 100 bytes stay whole.
+    Rows that repeat a ``doc_id`` are one document, with the text that comes first. Documents without an id
+    have no place in the order: they stay whole and repeat nothing.
     """
+    documents = documents.select("doc_id", "text")
+    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    unnamed = documents.where("doc_id is null").select(
+        "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), whole.alias("kept"))
+    documents = one_per_id(documents.where("doc_id is not null"))
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     ranges = stage(repeated_ranges(documents).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start", "end")).alias("ranges")), "repeats-ranges")
     return lookup(texts, ranges, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "ranges").mapInPandas(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").unionByName(unnamed)
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

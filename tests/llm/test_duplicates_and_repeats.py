@@ -103,3 +103,38 @@ def test_empty_tables(spark):
     nothing = _documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicates(nothing).count() == 0
     assert repeated_bytes.remove_repeated_bytes(nothing).count() == 0
+
+
+def _odd_ids(spark):
+    """Made-up rows: one document three times, one id with two texts, a copy under another id, and rows without id."""
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "xy")
+    rows = [(5, text), (5, text), (5, text), (7, "zz"), (7, "short text"), (9, text), (None, other), (None, other), (None, None)]
+    return text, other, spark.createDataFrame([(i, t, "made up", 1) for i, t in rows],
+                                              "doc_id long, text string, _kept string, id int")
+
+
+def test_groups_of_repeated_and_missing_ids(spark):
+    _, _, documents = _odd_ids(spark)
+    got = sorted((tuple(r) for r in near_duplicates.near_duplicates(documents).collect()), key=str)
+    assert got == sorted([(5, 56, 5, True), (7, 1, 7, True), (9, 56, 5, False), (None, 56, None, True), (None, 56, None, True),
+                          (None, 0, None, True)], key=str)
+
+
+def test_one_copy_of_a_repeated_document_keeps_its_bytes(spark):
+    text, other, documents = _odd_ids(spark)
+    got = [(r.doc_id, bytes(r.kept).decode(), r.n_spans) for r in repeated_bytes.remove_repeated_bytes(documents).collect()]
+    assert sorted(got, key=str) == sorted([(5, text, 0), (7, "short text", 0), (9, "", 1), (None, other, 0), (None, other, 0),
+                                           (None, "", 0)], key=str)
+
+
+def test_filtering_stages_keep_columns_and_documents_without_id(spark, work_dir):
+    text, other, documents = _odd_ids(spark)
+    kept = corpus_pipeline.without_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id, r.text) for r in kept.where("doc_id is not null").collect()) == [(5, text), (7, "short text")]
+    assert kept.where("doc_id is null").count() == 3
+    spark.createDataFrame([("b1", text)], "item_id string, text string").write.parquet(f"{work_dir}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, documents, work_dir)
+    assert clean.columns == documents.columns
+    assert sorted(r.text for r in clean.where("doc_id is not null").collect()) == ["short text", "zz"]
+    assert clean.where("doc_id is null").count() == 3
