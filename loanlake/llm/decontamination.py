@@ -55,29 +55,26 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _meetings(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Document, item and shift (document position less item position) wherever they share a fingerprint."""
     # Items shorter than a passage must occur whole; there are at most twelve such lengths.
-    short = [row[0] for row in items.where(F.col("passage") < PASSAGE_WORDS).select("passage").distinct().collect()]
-    found = None
-    for length, gram, window in [(PASSAGE_WORDS, GRAM_WORDS, PASSAGE_WORDS - GRAM_WORDS + 1),
-                                 *((n, n, 1) for n in sorted(short))]:
-        ours = documents.select("doc_id", F.explode(fingerprints(F.col("words"), gram, window)).alias("f")).select(
-            "doc_id", F.col("f.h").alias("h"), F.col("f.i").alias("at"))
-        theirs = items.where(F.col("passage") == length).select(
-            "item", F.explode(fingerprints(F.col("words"), gram, window)).alias("f")).select(
-            "item", F.col("f.h").alias("h"), F.col("f.i").alias("item_at"))
-        met = ours.join(stage(theirs, "benchmark-fingerprints"), "h").select(
-            "doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        found = met if found is None else found.unionByName(met)
-    return found.distinct()
-
-
-def _passage_starts(words: Column, hit: Column) -> Column:
-    """Document positions where a whole passage of the item begins, along the hit's shift."""
+    short = sorted(row[0] for row in items.where(F.col("passage") < PASSAGE_WORDS).select("passage").distinct().collect())
+    words, window = F.col("words"), PASSAGE_WORDS - GRAM_WORDS + 1
+    ours = documents.select("doc_id", F.explode(F.concat(
+        fingerprints(words, GRAM_WORDS, window), *(fingerprints(words, n, 1) for n in short))).alias("f")).select(
+        "doc_id", F.col("f.h").alias("h"), F.col("f.i").alias("at"))
+    whole = F.array(F.struct(F.xxhash64("words").alias("h"), F.lit(0).alias("i")))
+    theirs = items.select("item", F.explode(F.when(F.col("passage") < PASSAGE_WORDS, whole).otherwise(
+        fingerprints(words, GRAM_WORDS, window))).alias("f")).select("item", F.col("f.h").alias("h"), F.col("f.i").alias("item_at"))
+    return ours.join(stage(theirs, "benchmark-fingerprints"), "h").select(
+        "doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+
+
+def _passage_starts(words: Column, hit: Column, shift: Column) -> Column:
+    """Document positions where a whole passage of the item begins, along one shift."""
     same = F.transform(hit["words"], lambda w, j: F.coalesce(
-        F.when(hit["shift"] + j >= 0, F.get(words, hit["shift"] + j)) == w, F.lit(False)))
+        F.when(shift + j >= 0, F.get(words, shift + j)) == w, F.lit(False)))
     return let(same, lambda s: F.transform(
         F.filter(F.sequence(F.lit(1), F.size(s) - hit["passage"] + 1),
                  lambda i: F.forall(F.slice(s, i, hit["passage"]), lambda x: x)),
-        lambda i: i - 1 + hit["shift"]))
+        lambda i: i - 1 + shift))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -93,15 +90,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     split = texts.select("doc_id", content_words(F.col("text")).alias("words"))
     met = stage(_meetings(split, items), "benchmark-meetings")
-    per_document = met.join(items, "item").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list(F.struct("item_id", "words", "passage", "shift")).alias("hits"))
+    # The words of an item stand beside a document once, however many places the two meet in.
+    shifts = met.groupBy("doc_id", "item").agg(F.collect_list("shift").alias("shifts"))
+    per_document = shifts.join(items, "item").groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_list(F.struct("item_id", "words", "passage", "shifts")).alias("hits"))
     words = F.col("words")
     located = lookup(texts, stage(per_document, "benchmark-hits"), F.col("doc_id") == F.col("_doc"), "left").select(
         "doc_id", "hits", content_words(F.col("text")).alias("words")).select(
         "doc_id", F.size(words).cast("long").alias("n_words"),
         F.when(F.col("hits").isNotNull(), F.filter(F.transform("hits", lambda h: F.struct(
             h["item_id"].alias("item_id"), h["passage"].alias("passage"),
-            _passage_starts(words, h).alias("starts"))), lambda h: F.size(h["starts"]) > 0)).alias("found"))
+            F.flatten(F.transform(h["shifts"], lambda shift: _passage_starts(words, h, shift))).alias("starts"))),
+            lambda h: F.size(h["starts"]) > 0)).alias("found"))
     covered = F.array_distinct(F.flatten(F.flatten(F.transform("found", lambda h: F.transform(
         h["starts"], lambda s: F.sequence(s, s + h["passage"] - 1))))))
     ids = F.array_sort(F.array_distinct(F.transform("found", lambda h: h["item_id"])))
