@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.common import let, lookup, lower_ascii, one_per_id, read, ship_with_jobs, split_words, stage
 from loanlake.llm.components import connected_components
+from loanlake.llm.shingle_join import pairs_across_groups
 
 SHINGLE_WORDS = 5
 # Coordinates that a signature may have, and the share of links at the limit that its bands may overlook.
@@ -26,6 +27,8 @@ OVERLOOKED = 2e-6
 PROFILE_BITS = 512
 # Unless told otherwise, two documents are linked when they share at least this percentage of all their shingles.
 MIN_PERCENT = 85
+# Members of buckets up to this size are paired directly, so that pairs grow no faster than documents.
+PAIRED_MEMBERS = 32
 _CHUNK = 1 << 16
 
 ship_with_jobs(__name__)
@@ -118,12 +121,17 @@ def _band_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iter
                                          names=[*kept, "bands", "profile"])
 
 
+def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents whose ``id`` is in the staged table ``wanted``."""
+    return stage(lookup(texts, wanted, F.col("doc_id") == F.col("id"), "left_semi").select(
+        F.col("doc_id").alias("id"), shingles(F.col("text")).alias("set")), "near-duplicate-sets")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough."""
     pairs = stage(pairs, "near-duplicate-pairs")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicate-candidates")
-    sets = stage(lookup(texts, wanted, F.col("doc_id") == F.col("id"), "left_semi").select(
-        F.col("doc_id").alias("id"), shingles(F.col("text")).alias("set")), "near-duplicate-sets")
+    sets = _sets(texts, wanted)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -167,6 +175,35 @@ def _may_link(profile: str, other: str, n: str, m: str, min_percent: int) -> Col
     return (100 + min_percent) * apart <= (100 - min_percent) * (F.col(n) + F.col(m))
 
 
+def _pairs_of_small_buckets(placed: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) from one bucket but different groups, unless their profiles rule a link out."""
+    placed = placed.select("bucket", "id", "n_shingles", "component").join(
+        texts.select(F.col("doc_id").alias("id"), "profile"), "id")
+    other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component", "profile")))
+    return placed.join(other, "bucket").where(
+        (F.col("component") < F.col("component_2")) & _alike_in_size("n_shingles", "n_shingles_2", min_percent)
+        & _may_link("profile", "profile_2", "n_shingles", "n_shingles_2", min_percent)).select(*_pair("id", "id_2"))
+
+
+def _pairs_of_large_buckets(placed: DataFrame, documents: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) from one bucket but different groups that share rare differences from the bucket's leader.
+
+    Texts made from one template fill large buckets without being linked. What each adds to the template
+    is its own, so hardly any of them meet here.
+    """
+    def text(id_: str, size: str) -> Column:
+        return F.struct(F.col(id_).alias("id"), F.col(size).alias("n"), F.lit(0).cast("long").alias("alone"))
+
+    beside = stage(placed.where("id <> leader").select(
+        text("id", "n_shingles").alias("doc"), text("leader", "leader_shingles").alias("leader"), "component").distinct(),
+        "near-duplicate-large")
+    if beside.isEmpty():
+        return beside.select(F.col("component").alias("a"), F.col("component").alias("b"))
+    wanted = stage(beside.select(F.explode(F.array("doc.id", "leader.id")).alias("id")).distinct(), "near-duplicate-candidates")
+    sets = _sets(documents, wanted).select("id", F.array("set").alias("fragments"))
+    return pairs_across_groups(beside, sets, min_percent)
+
+
 def _groups(texts: DataFrame, documents: DataFrame, min_percent: int) -> DataFrame:
     """``node`` and ``component`` of the texts that are linked with any other."""
     buckets = _buckets(texts)
@@ -175,16 +212,12 @@ def _groups(texts: DataFrame, documents: DataFrame, min_percent: int) -> DataFra
     links = _verified(first, documents, min_percent)
     groups = connected_components(links)
 
-    placed = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    placed = buckets.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stage(placed.join(mixed.select("bucket"), "bucket"), "near-duplicate-open")
-    placed = placed.join(texts.select(F.col("doc_id").alias("id"), "profile"), "id")
-    other = placed.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "n_shingles", "component", "profile")))
-    open_pairs = (placed.join(other, "bucket")
-                  .where((F.col("component") < F.col("component_2")) & _alike_in_size("n_shingles", "n_shingles_2", min_percent)
-                         & _may_link("profile", "profile_2", "n_shingles", "n_shingles_2", min_percent))
-                  .select(*_pair("id", "id_2")).distinct().join(first, ["a", "b"], "left_anti"))
+    open_pairs = _pairs_of_small_buckets(placed.where(F.col("members") <= PAIRED_MEMBERS), texts, min_percent).union(
+        _pairs_of_large_buckets(placed.where(F.col("members") > PAIRED_MEMBERS), documents, min_percent))
+    open_pairs = open_pairs.distinct().join(first, ["a", "b"], "left_anti")
     more = _verified(open_pairs, documents, min_percent)
     return groups if more.isEmpty() else connected_components(links.union(more))
 
@@ -199,7 +232,8 @@ def near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
 
     Documents with equal sets are first folded into one. In every band bucket the members are compared
     with the bucket's leader. Only members that then still lie in different groups are compared with
-    each other, unless their profiles already rule a link out. So a large group of near copies
+    each other: in small buckets unless their profiles already rule a link out, in large ones if they share
+    rare differences from the leader. So a large group of near copies, or of texts made from one template,
     costs one comparison per member and band, and no link that would join two groups is left out.
     """
     documents = documents.select("doc_id", "text")

@@ -213,7 +213,7 @@ def _differences(placed: DataFrame, sets: DataFrame) -> DataFrame:
     return stage(rows, "shingle-join-differences")
 
 
-def _across_groups(placed: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def pairs_across_groups(placed: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Pairs (a, b) of documents with a common leader but in different groups that may still be linked.
 
     Near copies of one text share most shingles with its leader, and so with each other. What tells them
@@ -266,7 +266,7 @@ def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     mixed = placed.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.where(F.col("doc.id") != F.col("leader.id")).join(mixed.select("segment"), "segment").select(
         "doc", "leader", "component").distinct()
-    more = _linked(_across_groups(stage(placed, "shingle-join-mixed"), sets, min_percent), sets, min_percent)
+    more = _linked(pairs_across_groups(stage(placed, "shingle-join-mixed"), sets, min_percent), sets, min_percent)
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 

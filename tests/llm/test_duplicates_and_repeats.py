@@ -50,6 +50,39 @@ def test_groups_match_all_pairs(spark, percent):
             len(sets[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
 
 
+def _from_one_template(count):
+    """Texts that share 85 percent of their words, and so 74 percent of all shingles; each tenth has a near copy."""
+    rng = random.Random(count)
+    template = [f"t{i}" for i in range(3400)]
+    texts = []
+    for k in range(count):
+        own = [f"own{k}-{i}" for i in range(600)]
+        texts.append(" ".join(template + own))
+        if k % 10 == 0:
+            own[rng.randrange(600)] = "changed"
+            texts.append(" ".join(template + own))
+    return texts
+
+
+def test_texts_from_one_template_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    verified = near_duplicates._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    totals = []
+    for count in (100, 200):
+        compared.clear()
+        texts = _from_one_template(count)
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(_documents(spark, texts)).collect()}
+        assert got == {i: i - 1 if "changed" in text else i for i, text in enumerate(texts)}
+        totals.append(sum(compared))
+    assert totals[1] < 2.5 * totals[0], totals
+
+
 def test_training_set_has_one_of_two_texts_that_share_80_percent(spark):
     words = [f"w{i}" for i in range(150)]
     # 146 shingles each; three changed words leave 131 in common, 81 percent of all 161.
