@@ -157,7 +157,8 @@ def _buckets(texts: DataFrame) -> DataFrame:
     fame = members.groupBy("id").agg(F.sum("members").alias("fame"))
     known = members.join(fame, "id")
     leaders = known.groupBy("bucket").agg(F.max(F.struct("fame", -F.col("id"), "n_shingles")).alias("l")).select(
-        "bucket", (-F.col("l.col2")).alias("leader"), F.col("l.n_shingles").alias("leader_shingles"))
+        "bucket", (-F.col("l.col2")).alias("leader"), F.col("l.n_shingles").alias("leader_shingles"),
+        F.col("l.fame").alias("leader_fame"))
     return stage(members.join(leaders, "bucket"), "near-duplicate-leaders")
 
 
@@ -186,22 +187,28 @@ def _pairs_of_small_buckets(placed: DataFrame, texts: DataFrame, min_percent: in
 
 
 def _pairs_of_large_buckets(placed: DataFrame, documents: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (a, b) from one bucket but different groups that share rare differences from the bucket's leader.
+    """Pairs (a, b) from one bucket but different groups that share rare differences from one reference text.
 
     Texts made from one template fill large buckets without being linked. What each adds to the template
-    is its own, so hardly any of them meet here.
+    is its own, so hardly any of them meet here. The reference of a bucket is the leader of the most
+    famous bucket that its own leader is in. So buckets of one family mostly have one reference, and a text
+    is set against few. As not all texts have met their reference before, these pairs are returned as well.
     """
     def text(id_: str, size: str) -> Column:
         return F.struct(F.col(id_).alias("id"), F.col(size).alias("n"), F.lit(0).cast("long").alias("alone"))
 
-    beside = stage(placed.where("id <> leader").select(
-        text("id", "n_shingles").alias("doc"), text("leader", "leader_shingles").alias("leader"), "component").distinct(),
+    above = placed.join(placed.select(F.col("leader").alias("id")).distinct(), "id", "left_semi").groupBy(
+        F.col("id").alias("leader")).agg(F.max(F.struct("leader_fame", -F.col("leader"), "leader_shingles")).alias("r")).select(
+        "leader", (-F.col("r.col2")).alias("reference"), F.col("r.leader_shingles").alias("reference_shingles"))
+    beside = stage(placed.join(above, "leader").where("id <> reference").select(
+        text("id", "n_shingles").alias("doc"), text("reference", "reference_shingles").alias("leader"), "component").distinct(),
         "near-duplicate-large")
+    met = beside.where(_alike_in_size("doc.n", "leader.n", min_percent)).select(*_pair("doc.id", "leader.id"))
     if beside.isEmpty():
-        return beside.select(F.col("component").alias("a"), F.col("component").alias("b"))
+        return met
     wanted = stage(beside.select(F.explode(F.array("doc.id", "leader.id")).alias("id")).distinct(), "near-duplicate-candidates")
     sets = _sets(documents, wanted).select("id", F.array("set").alias("fragments"))
-    return pairs_across_groups(beside, sets, min_percent)
+    return pairs_across_groups(beside, sets, min_percent).union(met)
 
 
 def _groups(texts: DataFrame, documents: DataFrame, min_percent: int) -> DataFrame:
@@ -233,7 +240,7 @@ def near_duplicates(documents: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
     Documents with equal sets are first folded into one. In every band bucket the members are compared
     with the bucket's leader. Only members that then still lie in different groups are compared with
     each other: in small buckets unless their profiles already rule a link out, in large ones if they share
-    rare differences from the leader. So a large group of near copies, or of texts made from one template,
+    rare differences from one text. So a large group of near copies, or of texts made from one template,
     costs one comparison per member and band, and no link that would join two groups is left out.
     """
     documents = documents.select("doc_id", "text")

@@ -30,8 +30,9 @@ def _near_copies():
     return texts + [" ".join(rng.choice(words) for _ in range(60)) for _ in range(20)]
 
 
-@pytest.mark.parametrize("percent", [85, 80])
-def test_groups_match_all_pairs(spark, percent):
+@pytest.mark.parametrize("percent, paired", [(85, 32), (80, 32), (85, 1), (80, 1)])
+def test_groups_match_all_pairs(spark, monkeypatch, percent, paired):
+    monkeypatch.setattr(near_duplicates, "PAIRED_MEMBERS", paired)
     texts = _near_copies()
     sets = []
     for text in texts:
