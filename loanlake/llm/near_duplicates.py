@@ -197,10 +197,13 @@ def _pairs_of_large_buckets(placed: DataFrame, documents: DataFrame, min_percent
     def text(id_: str, size: str) -> Column:
         return F.struct(F.col(id_).alias("id"), F.col(size).alias("n"), F.lit(0).cast("long").alias("alone"))
 
+    # A text is in many buckets with one leader; folding these first keeps a famous leader's rows few.
+    placed = placed.select("id", "n_shingles", "component", "leader", "leader_shingles", "leader_fame").distinct()
     above = placed.join(placed.select(F.col("leader").alias("id")).distinct(), "id", "left_semi").groupBy(
-        F.col("id").alias("leader")).agg(F.max(F.struct("leader_fame", -F.col("leader"), "leader_shingles")).alias("r")).select(
-        "leader", (-F.col("r.col2")).alias("reference"), F.col("r.leader_shingles").alias("reference_shingles"))
-    beside = stage(placed.join(above, "leader").where("id <> reference").select(
+        F.col("id").alias("led_by")).agg(F.max(F.struct("leader_fame", -F.col("leader"), "leader_shingles")).alias("r")).select(
+        "led_by", (-F.col("r.col2")).alias("reference"), F.col("r.leader_shingles").alias("reference_shingles"))
+    above = stage(above, "near-duplicate-references")
+    beside = stage(lookup(placed, above, F.col("leader") == F.col("led_by"), "inner").where("id <> reference").select(
         text("id", "n_shingles").alias("doc"), text("reference", "reference_shingles").alias("leader"), "component").distinct(),
         "near-duplicate-large")
     met = beside.where(_alike_in_size("doc.n", "leader.n", min_percent)).select(*_pair("doc.id", "leader.id"))
