@@ -157,3 +157,11 @@ def test_read_back_equals_source_rows(spark, odd_dir, work_dir):
     back = csv_source.read_csv_text(spark, f"{work_dir}/csv")
     assert back.columns == raw.columns and _same(back, raw)
     assert read(odd_dir, "loan_extract").shape[0] == back.count()
+
+
+@pytest.mark.parametrize("values, kind", [
+    (["1", " +2 ", None], "bigint"), (["9223372036854775808", "1"], "double"), (["1", "1.5"], "double"),
+    (["TRUE", "false"], "boolean"), (["1", "true"], "string"), (["+", "1"], "string"), ([None, None], "bigint")])
+def test_inferred_type_fits_every_value(spark, values, kind):
+    df = spark.createDataFrame([(v,) for v in values], "`a b` string")
+    assert csv_source.infer_types(df).schema["a b"].dataType.simpleString() == kind
