@@ -6,7 +6,7 @@ and writes results so that a restart resumes where it stopped without
 counting or emitting anything twice:
 
 * report counts per month and status keep each (loan, month)'s winning
-  report in the checkpointed state store and write only count changes;
+  report in the checkpointed state store and write only the winners that a batch changes;
 * keyed tables (latest status, alerts) are merged batch by batch into
   versioned keyed snapshots: the merge keeps a maximum per key, so replaying
   a batch after a failure changes nothing;
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from loanlake.functions.parsing import parse_month_year, to_bigint, to_double
 from loanlake.operators.upsert import ORDER_COLUMN, current_rows, merge_snapshot
-from loanlake.sources.files import path_exists
+from loanlake.sources.files import path_exists, replace_parquet
 from loanlake.plans.payments import PAYMENT_COLUMNS, _typed_payment_columns, late_reports
 
 FEED_SCHEMA = T.StructType(
@@ -80,80 +80,39 @@ def merge_stream(spark: SparkSession, source: str, table_path: str, checkpoint:
     return _run(writer)
 
 
-DELTA_SCHEMA = "as_of_month timestamp_ntz, loan_status string, delta long"
-WINNER_STATE = "received_at timestamp, tp double, has_tp boolean, loan_status string"
-
-
-def count_delta_function():
-    """The per-(id, month) state function of :func:`stream_status_counts`.
-
-    Built as a closure so it travels with the job by value: Python workers
-    need no installed copy of this package to run it.
-    """
-    import pandas as pd
-
-    def winner_key(received_at, tp, has_tp, status):
-        # Latest arrival, then highest total paid (missing lowest), then status
-        # text; status alone decides the counts, so further ties cannot change them.
-        return (received_at, bool(has_tp), tp if has_tp else 0.0, status or "")
-
-    def count_deltas(key, batches, state):
-        """Keep the winning report of one (id, month) in state; emit -1/+1 when its status changes."""
-        best = None
-        if state.exists:
-            received_at, tp, has_tp, status = state.get
-            best = (winner_key(received_at, tp, has_tp, status), (received_at, tp, has_tp, status))
-        before = best[1][3] if best else None
-        for pdf in batches:
-            for received_at, tp, status in zip(pdf["received_at"], pdf["tp"], pdf["loan_status"]):
-                has_tp = tp is not None and not pd.isna(tp)
-                when = received_at.to_pydatetime() if hasattr(received_at, "to_pydatetime") else received_at
-                cand = (when, float(tp) if has_tp else None, has_tp, status)
-                k = winner_key(*cand)
-                if best is None or k > best[0]:
-                    best = (k, cand)
-        state.update(best[1])
-        after = best[1][3]
-        rows = []
-        if before != after:
-            if before is not None:
-                rows.append((key[1], before, -1))
-            rows.append((key[1], after, 1))
-        yield pd.DataFrame(rows, columns=["as_of_month", "loan_status", "delta"])
-
-    return count_deltas
+WINNER_SCHEMA = ("id bigint, as_of_month timestamp_ntz, "
+                 "report struct<received_at: timestamp, tp: double, loan_status: string>")
 
 
 def stream_status_counts(spark: SparkSession, source: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct reports per report month and status, fed as a stream.
 
-    State per (loan, month) holds the winning report (latest arrival, then
-    highest total paid), kept in the checkpointed state store; each batch emits
-    only count changes (+1 for a new winner's status, -1 for the status it
-    replaced) to an exactly-once Parquet sink. Work per batch grows with the
-    batch, not with the history, and the counts are the sums of the changes.
+    The stream's state holds the winning report per (loan, month): latest arrival, then highest total paid.
+    Each batch writes the winners of the loans and months that it reports, to a folder of its own, which a
+    batch replayed after a failure replaces. Work per batch grows with the batch, not with the history.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     as_of = parse_month_year("as_of")
-    reports = stream.where(as_of.isNotNull()).select(
-        to_bigint("id").alias("id"), as_of.alias("as_of_month"), "loan_status", "received_at",
-        to_double("total_pymnt").alias("tp"))
-    deltas = reports.groupBy("id", "as_of_month").applyInPandasWithState(
-        count_delta_function(), DELTA_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("append").format("parquet") \
-        .option("path", f"{work}/status_count_changes") \
-        .option("checkpointLocation", f"{work}/_checkpoints/status_counts")
-    _run(writer)
-    return status_counts_from_changes(spark, f"{work}/status_count_changes")
+    report = F.struct("received_at", to_double("total_pymnt").alias("tp"), "loan_status")
+    winners = stream.where(as_of.isNotNull()).groupBy(to_bigint("id").alias("id"), as_of.alias("as_of_month")).agg(
+        F.max(report).alias("report"))
+    path = f"{work}/status_winners"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        replace_parquet(batch, f"{path}/batch={batch_id}")
+
+    _run(winners.writeStream.outputMode("update").foreachBatch(keep)
+         .option("checkpointLocation", f"{work}/_checkpoints/status_counts"))
+    if not path_exists(spark, path):
+        return status_counts_from_winners(spark.createDataFrame([], WINNER_SCHEMA))
+    return status_counts_from_winners(spark.read.schema(WINNER_SCHEMA).parquet(path))
 
 
-def status_counts_from_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Reports per (month, status): the sum of the count changes written by the stream."""
-    changes = spark.read.schema(DELTA_SCHEMA).parquet(path)
-    return changes.groupBy("as_of_month", "loan_status").agg(F.sum("delta").alias("reports")) \
-        .where(F.col("reports") != 0)
+def status_counts_from_winners(winners: DataFrame) -> DataFrame:
+    """Reports per (month, status); a later batch's winner of a loan and month takes the place of an earlier one."""
+    last = winners.groupBy("id", "as_of_month").agg(F.max("report").alias("report"))
+    return last.groupBy("as_of_month", F.col("report.loan_status").alias("loan_status")).agg(F.count("*").alias("reports"))
 
 
 def stream_latest_status(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:

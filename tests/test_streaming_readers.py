@@ -159,6 +159,22 @@ def test_read_back_equals_source_rows(spark, odd_dir, work_dir):
     assert read(odd_dir, "loan_extract").shape[0] == back.count()
 
 
+def test_status_counts_write_the_winners_of_each_batch(spark, work_dir):
+    # Made-up reports: the second delivery restates loan 1 and repeats an older version of loan 2.
+    columns = ["id", "as_of", "loan_status", "total_pymnt", "received_at"]
+    for i, rows in enumerate([[("1", "Jan-2019", "Current", "5", "2019-02-01"), ("2", "Jan-2019", "Default", "5", "2019-02-09"),
+                               ("3", "Jan-2019", "Current", "5", "2019-02-01")],
+                              [("1", "Jan-2019", "Default", "5", "2019-02-05"), ("2", "Jan-2019", "Current", "9", "2019-02-02")]]):
+        given = spark.createDataFrame(rows, columns).withColumn("received_at", F.to_timestamp("received_at"))
+        given.select(*[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in feed.FEED_SCHEMA]).coalesce(1).write.parquet(f"{work_dir}/feed/part={i}")
+        got = feed.stream_status_counts(spark, f"{work_dir}/feed/*", f"{work_dir}/out", max_files_per_trigger=1)
+    assert {(r.loan_status, r.reports) for r in got.collect()} == {("Current", 1), ("Default", 2)}
+    batches = [spark.read.parquet(f"{work_dir}/out/status_winners/batch={i}") for i in range(2)]
+    assert [sorted((r.id, r.report.loan_status) for r in b.collect()) for b in batches] == [
+        [(1, "Current"), (2, "Default"), (3, "Current")], [(1, "Default"), (2, "Default")]]
+
+
 @pytest.mark.parametrize("values, kind", [
     (["1", " +2 ", None], "bigint"), (["9223372036854775808", "1"], "double"), (["1", "1.5"], "double"),
     (["TRUE", "false"], "boolean"), (["1", "true"], "string"), (["+", "1"], "string"), ([None, None], "bigint")])
