@@ -88,3 +88,17 @@ def test_sample_does_not_depend_on_file_layout(spark, odd_dir, work_dir):
 def test_segments_impute_missing_incomes(spark, odd_dir):
     segments = models.borrower_segments(spark, odd_dir).collect()
     assert sum(r.borrowers for r in segments) == tables.loan_extract(spark, odd_dir).count()
+
+
+def test_quarantine_writes_rows_without_sorting_them(spark, odd_dir, work_dir, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(key), quality.replace_parquet
+
+    def watched(df, path, partition_by=None):
+        if partition_by:
+            seen.append(int(spark.conf.get(key)))
+        return write(df, path, partition_by)
+
+    monkeypatch.setattr(quality, "replace_parquet", watched)
+    quality.quarantine_bad_rows(spark, odd_dir, f"{work_dir}/out")
+    assert seen == [2] and spark.conf.get(key) == before
