@@ -50,7 +50,8 @@ def dedup_reports(feed: DataFrame) -> DataFrame:
 
     ``versions`` counts the distinct rows seen for that id and month.
     """
-    distinct = typed_reports(feed.distinct())
+    # Dealt out by loan first: a task then compares the reports of some loans, not all rows of a large file part.
+    distinct = typed_reports(feed.repartition("id").distinct())
     carry = PAYMENT_COLUMNS
     grouped = distinct.groupBy("id", "as_of_month").agg(
         _winner(["received_at", "_tp"], carry), F.count("*").alias("versions"))
@@ -63,7 +64,7 @@ def latest_reports(feed: DataFrame) -> DataFrame:
 
     Because every choice is a maximum, exact repeats and input order do not matter.
     """
-    typed = typed_reports(feed)
+    typed = typed_reports(feed.repartition("id"))
     grouped = typed.groupBy("id").agg(_winner(["as_of_month", "received_at", "_tp"], PAYMENT_COLUMNS))
     return grouped.select("id", F.col("w.as_of_month").alias("as_of_month"),
                           *[F.col(f"w.{c}").alias(c) for c in PAYMENT_COLUMNS],

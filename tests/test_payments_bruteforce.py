@@ -159,3 +159,11 @@ def test_loans_upsert_keeps_one_row_per_id(spark, odd_dir, work_dir):
     # A repeated batch changes nothing.
     again = merges.loans_upsert_by_id(spark, odd_dir, f"{work_dir}/t", repeats=1)
     assert again.count() == len(best)
+
+
+def test_reports_are_dealt_out_by_loan_before_they_are_compared(spark, odd_dir):
+    feed = payments.tables.payment_updates(spark, odd_dir)
+    for df in (payments.dedup_reports(feed), payments.latest_reports(feed)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        below = plan.rsplit("REPARTITION_BY_COL", 1)
+        assert len(below) == 2 and "Aggregate" not in below[1]
