@@ -10,7 +10,7 @@ or on purpose) changes nothing, and batches may arrive in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.sources.files import is_committed, list_children, replace_parquet
@@ -38,23 +38,31 @@ def read_snapshot(spark: SparkSession, path: str, before: int | None = None) ->
     return spark.read.parquet(f"{path}/{_version_name(versions[-1])}")
 
 
-def merge_snapshot(updates: DataFrame, path: str, key: list[str], version: int | None = None) -> DataFrame:
+def merge_snapshot(updates: DataFrame, path: str, key: list[str], version: int | None = None,
+                   derived: list[Column] | None = None) -> DataFrame:
     """Merge ``updates`` (which carry an ``_order`` struct) into the keyed table at ``path``.
 
     Each key keeps the row with the greatest ``_order``: matched keys are
     updated only by a greater row, new keys are inserted. The new snapshot is
     written as ``version`` (next free one by default) and returned.
+
+    ``derived`` columns follow from ``_order`` alone. They are made for the winning rows as these are
+    written, so no merge has to shuffle them.
     """
     spark = updates.sparkSession
     if version is None:
         existing = committed_versions(spark, path)
         version = (existing[-1] + 1) if existing else 1
     base = read_snapshot(spark, path, before=version)
+    if base is not None and derived:
+        base = base.select(*updates.columns)
     combined = updates if base is None else base.unionByName(updates)
     values = [c for c in combined.columns if c not in key and c != ORDER_COLUMN]
     best = combined.groupBy(*key).agg(F.max(F.struct(ORDER_COLUMN, *values)).alias("_w"))
     merged = best.select(*key, F.col(f"_w.{ORDER_COLUMN}").alias(ORDER_COLUMN),
                          *[F.col(f"_w.`{c}`").alias(c) for c in values])
+    if derived:
+        merged = merged.select("*", *derived)
     target = f"{path}/{_version_name(version)}"
     replace_parquet(merged, target)
     return spark.read.parquet(target)

@@ -9,12 +9,12 @@ latest reported status. Both use versioned snapshots (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake import schema as S
 from loanlake.functions import duck as D
-from loanlake.functions.parsing import parse_month_year, to_bigint, to_double
+from loanlake.functions.parsing import convert, parse_month_year, to_bigint, to_double
 from loanlake.operators.loans import typed_value
 from loanlake.operators.upsert import ORDER_COLUMN, merge_snapshot
 from loanlake.plans.payments import PAYMENT_COLUMNS
@@ -25,16 +25,24 @@ LOAN_VALUE_COLUMNS = S.LOANS.value_columns
 
 
 def loan_batch_rows(raw: DataFrame) -> DataFrame:
-    """Extract rows ready to merge: ``loan_ref``, typed loan columns and the ordering struct.
+    """Extract rows ready to merge: ``loan_ref`` and the ordering struct, from which the loan columns follow.
 
     The winning row of an id is the one with the highest total paid, then the
-    greatest raw row (columns compared in file order, NULL lowest).
+    greatest raw row (columns compared in file order, NULL lowest). Columns behind the last one that the
+    loans table takes are left out: rows that differ only there give the same loan.
     """
+    taken = {c.raw_name for c in LOAN_VALUE_COLUMNS}
+    last = max(i for i, name in enumerate(raw.columns) if name in taken)
     return raw.where(F.col("id").isNotNull()).select(
         to_bigint("id").alias("loan_ref"),
         F.struct(to_double("total_pymnt").alias("tp"),
-                 F.struct(*[F.col(f"`{c}`") for c in raw.columns]).alias("row")).alias(ORDER_COLUMN),
-        *[typed_value(c) for c in LOAN_VALUE_COLUMNS])
+                 F.struct(*[F.col(f"`{c}`") for c in raw.columns[:last + 1]]).alias("row")).alias(ORDER_COLUMN))
+
+
+def loan_values() -> list[Column]:
+    """The typed loan columns of a merged row."""
+    return [convert(F.col(f"{ORDER_COLUMN}.row.`{c.raw_name}`"), c.type_name, c.name).alias(c.name)
+            for c in LOAN_VALUE_COLUMNS]
 
 
 def issue_year_batches(raw: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -56,7 +64,7 @@ def loans_upsert_by_id(spark: SparkSession, data_dir: str, table_path: str | Non
     snapshot = None
     for _, batch in issue_year_batches(raw):
         for _ in range(repeats):
-            snapshot = merge_snapshot(loan_batch_rows(batch), path, ["loan_ref"])
+            snapshot = merge_snapshot(loan_batch_rows(batch), path, ["loan_ref"], derived=loan_values())
     return snapshot.select("loan_ref", *[c.name for c in LOAN_VALUE_COLUMNS])
 
 
@@ -65,7 +73,7 @@ def _typed_payments() -> list:
 
 
 def extract_payment_rows(raw: DataFrame) -> DataFrame:
-    """Starting payment rows: per id the extract row with the highest total paid.
+    """Starting payment rows, values inside the ordering struct: per id the extract row with the highest total paid.
 
     Rows of one id with the same total paid are told apart by their typed
     payment values, the greatest winning.
@@ -73,8 +81,7 @@ def extract_payment_rows(raw: DataFrame) -> DataFrame:
     order = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("as_of"),
                      F.lit(None).cast("timestamp").alias("received_at"), to_double("total_pymnt").alias("tp"),
                      F.struct(*_typed_payments()).alias("values"))
-    return raw.where(F.col("id").isNotNull()).select(to_bigint("id").alias("loan_ref"), order.alias(ORDER_COLUMN),
-                                                     *_typed_payments())
+    return raw.where(F.col("id").isNotNull()).select(to_bigint("id").alias("loan_ref"), order.alias(ORDER_COLUMN))
 
 
 def report_payment_rows(feed: DataFrame) -> DataFrame:
@@ -82,8 +89,7 @@ def report_payment_rows(feed: DataFrame) -> DataFrame:
     as_of = parse_month_year("as_of")
     order = F.struct(F.lit(1).alias("src"), as_of.alias("as_of"), F.col("received_at").alias("received_at"),
                      to_double("total_pymnt").alias("tp"), F.struct(*_typed_payments()).alias("values"))
-    return feed.where(as_of.isNotNull()).select(to_bigint("id").alias("loan_ref"), order.alias(ORDER_COLUMN),
-                                                *_typed_payments())
+    return feed.where(as_of.isNotNull()).select(to_bigint("id").alias("loan_ref"), order.alias(ORDER_COLUMN))
 
 
 def payment_status_merge(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -92,9 +98,10 @@ def payment_status_merge(spark: SparkSession, data_dir: str, table_path: str | N
     path = table_path or f"{new_run_dir(spark, 'payment_merge')}/payment_by_id"
     raw = tables.loan_extract(spark, data_dir)
     feed = tables.payment_updates(spark, data_dir)
-    snapshot = merge_snapshot(extract_payment_rows(raw), path, ["loan_ref"])
+    values = [F.col(f"{ORDER_COLUMN}.values.`{c}`") for c in PAYMENT_COLUMNS]
+    snapshot = merge_snapshot(extract_payment_rows(raw), path, ["loan_ref"], derived=values)
     for _ in range(repeats):
-        snapshot = merge_snapshot(report_payment_rows(feed), path, ["loan_ref"])
+        snapshot = merge_snapshot(report_payment_rows(feed), path, ["loan_ref"], derived=values)
     return snapshot.select("loan_ref", *PAYMENT_COLUMNS)
 
 

@@ -161,6 +161,15 @@ def test_loans_upsert_keeps_one_row_per_id(spark, odd_dir, work_dir):
     assert again.count() == len(best)
 
 
+def test_merges_shuffle_only_what_decides_between_rows(spark, odd_dir):
+    raw = payments.tables.loan_extract(spark, odd_dir)
+    rows = merges.loan_batch_rows(raw)
+    assert rows.columns == ["loan_ref", "_order"]
+    kept = rows.select("_order.row.*").columns
+    assert kept == raw.columns[:len(kept)] and kept[-1] == "dti_joint"
+    assert merges.extract_payment_rows(raw).columns == ["loan_ref", "_order"]
+
+
 def test_reports_are_dealt_out_by_loan_before_they_are_compared(spark, odd_dir):
     feed = payments.tables.payment_updates(spark, odd_dir)
     for df in (payments.dedup_reports(feed), payments.latest_reports(feed)):
