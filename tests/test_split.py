@@ -177,3 +177,11 @@ def test_single_table_jobs_key_before_filter(spark, odd_dir, work_dir):
     keys = transform.assign_loan_keys(spark, odd_dir, f"{work_dir}/k")
     assert keys.count() == raw.count() == keys.select("loan_id").distinct().count()
     assert keys.collect() == keys.collect()  # stored once: reading again gives the same keys
+
+
+def test_wide_rows_are_typed_in_methods_that_get_compiled(spark, odd_dir, monkeypatch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before, stage = spark.conf.get(limit), transform.stage
+    monkeypatch.setattr(transform, "stage", lambda df, path: seen.append(spark.conf.get(limit)) or stage(df, path))
+    transform.credit_history_table(spark, odd_dir)
+    assert seen == ["8000"] and spark.conf.get(limit) == before
