@@ -21,7 +21,7 @@ from loanlake import schema as S
 from loanlake.operators.loans import table_from_prepared
 from loanlake.plans import transform
 from loanlake.plans.warehouse import checked, ensure_database
-from loanlake.session import new_run_dir
+from loanlake.session import SHORT_METHODS, new_run_dir, settings
 from loanlake.sources.files import stage
 
 JOURNAL = "load_journal"
@@ -45,7 +45,7 @@ def write_rows(spark: SparkSession, database: str, load_id: str, tables: dict[st
     def write(name: str) -> None:
         tables[name].withColumn("load_id", F.lit(load_id)).write.insertInto(f"`{database}`.`{name}_loads`")
 
-    with ThreadPoolExecutor(max_workers=len(S.ALL_TABLES)) as pool:
+    with settings(spark, SHORT_METHODS), ThreadPoolExecutor(max_workers=len(S.ALL_TABLES)) as pool:
         list(pool.map(write, tables))
 
 
@@ -96,13 +96,9 @@ def load_tables_restart(spark: SparkSession, data_dir: str, database: str | None
     root = new_run_dir(spark, "load_restart")
     database = database or f"loan_warehouse_{uuid.uuid4().hex[:12]}"
     create_tables(spark, database, f"{root}/{database}.db")
-    prepared = transform.prepared_extract(spark, data_dir, root)
     states = stage(transform.state_demographics(spark, data_dir), f"{root}/states")
-    year = F.year("issue_d")
-    years = sorted((r[0] for r in prepared.select(year).distinct().collect()), key=lambda y: (y is None, y))
     rows, before = [], visible_rows(spark, database)
-    for batch_year in years:
-        batch = prepared.where(year.eqNullSafe(F.lit(batch_year).cast("int")))
+    for batch_year, batch in transform.prepared_batches(spark, data_dir, root):
         staged = {t.name: table_from_prepared(batch, t) for t in S.LOAN_TABLES} | {S.STATE_DEMO.name: states}
         ready = prepare_batch(spark, staged, database)
         write_rows(spark, database, uuid.uuid4().hex, dict(list(ready.items())[:stop_after]))

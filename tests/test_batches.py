@@ -58,3 +58,11 @@ def test_keys_grow_with_rows_not_with_files(spark, odd_dir, work_dir):
     raw.repartition(40).write.parquet(f"{work_dir}/loan_extract.parquet")
     keys = transform.assign_loan_keys(spark, work_dir).agg(F.min("loan_id"), F.max("loan_id"), F.count_distinct("loan_id")).first()
     assert tuple(keys) == (0, raw.count() - 1, raw.count())
+
+
+def test_a_batch_reads_no_rows_of_other_years(spark, odd_dir, work_dir):
+    found = transform.prepared_batches(spark, odd_dir, work_dir)
+    files = [{r[0] for r in rows.select("_metadata.file_path").distinct().collect()} for _, rows in found]
+    assert len(found) > 1 and len(set.union(*files)) == sum(map(len, files))
+    assert {year: rows.count() for year, rows in found} == {
+        r[0]: r[1] for r in transform.loans_table(spark, odd_dir).groupBy(F.year("issue_d")).count().collect()}
